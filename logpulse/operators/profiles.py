@@ -38,6 +38,11 @@ def profile_users(views: DataFrame) -> DataFrame:
 def profile_hourly_vectors(views: DataFrame) -> DataFrame:
     """``day, page, hits, users``: both 24-slot vectors from one shared aggregate."""
     per_visit = views.groupBy("day", F.col("url").alias("page"), "hour", "ip").agg(F.count(F.lit(1)).alias("n"))
+    return hourly_vectors_from_visits(per_visit)
+
+
+def hourly_vectors_from_visits(per_visit: DataFrame) -> DataFrame:
+    """Both 24-slot vectors from views counted per (day, page, hour, ip) as ``n``."""
     aggs = ([F.sum(F.when(F.col("hour") == h, F.col("n")).otherwise(0)).alias(f"v{h}") for h in HOURS]
             + [F.count_if(F.col("hour") == h).alias(f"u{h}") for h in HOURS])
     agg = per_visit.groupBy("day", "page").agg(*aggs)

@@ -26,6 +26,12 @@ def sessionize(hits: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataF
     """
     per_second = hits.groupBy("day", "ip", "ts").agg(
         F.count(F.lit(1)).alias("n"), F.max("referer").alias("referer"))
+    return sessionize_seconds(per_second, gap_seconds)
+
+
+def sessionize_seconds(per_second: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Sessions from hits already combined per (day, ip, ts) into ``n`` hits
+    and the greatest ``referer`` of that second."""
     order = Window.partitionBy("day", "ip").orderBy("ts")
     prev = F.lag("ts").over(order)
     starts = per_second.withColumn(
