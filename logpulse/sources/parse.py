@@ -87,7 +87,7 @@ def strict_struct(line: Column) -> Column:
         g[8].alias("method"),
         g[9].alias("url"),
         g[10].alias("protocol"),
-        status.cast("smallint").alias("status"),
+        status.try_cast("smallint").alias("status"),
         (g[12]).try_cast("bigint").alias("bytes"),
         g[13].alias("referer"),
         g[14].alias("user_agent"),
