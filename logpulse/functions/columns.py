@@ -40,6 +40,18 @@ def timestamp_from_parts(day: Column, month: Column, year: Column,
 LOG_TIME_PATTERN = r"([0-9]{1,2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})"
 
 
+def log_time_parts(text: Column, with_offset: bool = True) -> Column:
+    """The six text parts of ``d/Mon/yyyy:HH:MM:SS`` (all empty when the text
+    does not have that form), from one regex pass."""
+    pattern = "^(?:" + LOG_TIME_PATTERN + (r" (?s:.+)" if with_offset else "") + r"\z|(?s:.*))"
+    return F.split(F.regexp_replace(text, pattern, "$1/$2/$3/$4/$5/$6"), "/", 6)
+
+
+def timestamp_from_part_array(parts: Column) -> Column:
+    """:func:`timestamp_from_parts` over an array from :func:`log_time_parts`."""
+    return timestamp_from_parts(*[parts.getItem(i) for i in range(6)])
+
+
 def log_timestamp(text: Column, with_offset: bool = True) -> Column:
     """Parse ``d/Mon/yyyy:HH:MM:SS`` (followed by a space and an offset when
     ``with_offset``) into ``timestamp_ntz``; NULL when it is not a real time.

@@ -28,23 +28,30 @@ def new_user_flags(counted: DataFrame, log_days: DataFrame,
 
     Work is on distinct (ip, file day, written day) triples, so a hot
     address contributes a few rows per day pair, however many hits it has.
-    A triple disqualifies the report days it falls in the window of (at
-    most ``lookback`` of them), and the set difference is an anti join.
+    A triple names its written day as a candidate and marks as seen the
+    report days whose window it falls in (at most ``lookback`` of them);
+    one grouping per (ip, day) then settles the set difference, with no join.
     """
     triples = (counted.where(F.col("ts").isNotNull())
                .select("ip", F.col("day").alias("file_day"), F.to_date("ts").alias("d"))
                .where(F.col("d").between(F.date_sub("file_day", lookback), F.date_add("file_day", lookback)))
                .distinct())
-    days = F.broadcast(log_days.select("day"))
-    candidates = (triples.where(F.col("file_day").between(F.date_sub("d", lookback), F.col("d")))
-                  .select(F.col("d").alias("day"), "ip").distinct()
-                  .join(days, "day"))
+    # Each triple proposes its written day as a candidate (when its file lies
+    # in that day's window) and blocks the report days whose window it falls
+    # in as an earlier sighting; one grouping settles both.
+    is_candidate = F.col("file_day").between(F.date_sub("d", lookback), F.col("d"))
     start = F.greatest(F.col("file_day"), F.date_add("d", 1))
     end = F.least(F.date_add("file_day", lookback), F.date_add("d", lookback))
-    blocked = (triples.select("ip", F.explode(_day_span(start, end)).alias("day"))
-               .distinct().withColumn("_seen", F.lit(True)))
-    flagged = candidates.join(blocked, ["day", "ip"], "left")
-    return flagged.select("day", "ip", F.col("_seen").isNull().alias("is_new"))
+    marks = F.concat(
+        F.when(is_candidate, F.array(F.struct(F.col("d").alias("day"), F.lit(1).alias("cand"), F.lit(0).alias("seen"))))
+        .otherwise(F.array().cast("array<struct<day:date,cand:int,seen:int>>")),
+        F.transform(_day_span(start, end), lambda x: F.struct(x.alias("day"), F.lit(0).alias("cand"),
+                                                               F.lit(1).alias("seen"))))
+    per_ip_day = (triples.select("ip", F.explode(marks).alias("m"))
+                  .groupBy("ip", F.col("m.day").alias("day"))
+                  .agg(F.max("m.cand").alias("cand"), F.max("m.seen").alias("seen")))
+    flagged = per_ip_day.where(F.col("cand") == 1).join(F.broadcast(log_days.select("day")), "day")
+    return flagged.select("day", "ip", (F.col("seen") == 0).alias("is_new"))
 
 
 def new_users(flags: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def _inputs(spark: SparkSession, data_dir: str, days=None, lookback: int = 0):
     """(lines, report days) for a run over ``days`` (all file days if None)."""
     lines = tables.log_lines(spark, data_dir, days, lookback)
     if days is None:
-        report = tables.collect_days(lines)
+        report = tables.log_day_list(spark, data_dir)
     else:
         report = sorted({tables.as_date(d) for d in days})
     return lines, report
@@ -68,14 +68,14 @@ def _keyed(spark, data_dir, metric: str, df: DataFrame, entity: str, values: str
 def read_log_day(spark: SparkSession, data_dir: str, day=None) -> DataFrame:
     """Raw lines of one file day (default: the latest)."""
     if day is None:
-        day = tables.collect_days(tables.log_lines(spark, data_dir))[-1]
+        day = tables.log_day_list(spark, data_dir)[-1]
     return tables.read_log_day(spark, data_dir, day)
 
 
 def read_log_window(spark: SparkSession, data_dir: str, day=None, days: int = 14) -> DataFrame:
     """Raw lines of the ``days`` file days ending on ``day`` (default: the latest)."""
     if day is None:
-        day = tables.collect_days(tables.log_lines(spark, data_dir))[-1]
+        day = tables.log_day_list(spark, data_dir)[-1]
     return tables.read_log_window(spark, data_dir, day, days)
 
 

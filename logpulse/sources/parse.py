@@ -22,7 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.functions.columns import LOG_TIME_PATTERN, log_timestamp, timestamp_from_parts
+from logpulse.functions.columns import (LOG_TIME_PATTERN, log_time_parts, log_timestamp, timestamp_from_part_array,
+                                       timestamp_from_parts)
 
 # Separator for the rewritten fields: a blank, a quote and a closing bracket.
 # No single field of any grammar can hold all three (a bare token has no
@@ -73,12 +74,11 @@ def strict_fields(line: Column) -> Column:
     return _rewrite(line, STRICT_PATTERN, [f"${i}" for i in range(1, 15)])
 
 
-def strict_struct(line: Column) -> Column:
-    """Typed strict parse of one line as a struct; ``ok`` tells validity."""
-    f = strict_fields(line)
+def _typed_strict(f: Column) -> Column:
+    """Typed strict parse from the 14 rewritten fields; ``ok`` tells validity."""
     g = [None] + [f.getItem(i) for i in range(14)]
     ts = timestamp_from_parts(g[2], g[3], g[4], g[5], g[6], g[7])
-    status = (g[11]).try_cast("int")
+    status = g[11].try_cast("int")
     ok = (g[1] != "") & ts.isNotNull() & status.isNotNull() & (status <= 32767)
     return F.struct(
         ok.alias("ok"),
@@ -88,18 +88,28 @@ def strict_struct(line: Column) -> Column:
         g[9].alias("url"),
         g[10].alias("protocol"),
         status.try_cast("smallint").alias("status"),
-        (g[12]).try_cast("bigint").alias("bytes"),
+        g[12].try_cast("bigint").alias("bytes"),
         g[13].alias("referer"),
         g[14].alias("user_agent"),
     )
 
 
-def lenient_struct(line: Column) -> Column:
-    """Token-grammar parse of one line as a struct; ``ok`` when six tokens."""
-    groups = ["$10", "$1$2$3", "$4$5$6", "$7$8$9", "$11$12$13"]
-    f = _rewrite(line, LENIENT_PATTERN, groups)
-    time_text = f.getItem(2)
-    ts = log_timestamp(time_text, with_offset=True)
+def strict_struct(line: Column) -> Column:
+    """Typed strict parse of one line as a struct; ``ok`` tells validity."""
+    return _typed_strict(strict_fields(line))
+
+
+LENIENT_GROUPS = ["$10", "$1$2$3", "$4$5$6", "$7$8$9", "$11$12$13"]
+
+
+def lenient_fields(line: Column) -> Column:
+    """Array of marker, token 1, 4, 5 and 6 ('' everywhere with fewer than six tokens)."""
+    return _rewrite(line, LENIENT_PATTERN, LENIENT_GROUPS)
+
+
+def _typed_lenient(f: Column, time_parts: Column | None = None) -> Column:
+    ts = (log_timestamp(f.getItem(2), with_offset=True) if time_parts is None
+          else timestamp_from_part_array(time_parts))
     return F.struct(
         (f.getItem(0) != "").alias("ok"),
         f.getItem(1).alias("ip"),
@@ -109,6 +119,11 @@ def lenient_struct(line: Column) -> Column:
     )
 
 
+def lenient_struct(line: Column) -> Column:
+    """Token-grammar parse of one line as a struct; ``ok`` when six tokens."""
+    return _typed_lenient(lenient_fields(line))
+
+
 def whole_line_struct(line: Column) -> Column:
     """Whole-line grammar fields as written, all NULL for a non-matching line."""
     f = _rewrite(line, WHOLE_LINE_PATTERN, [f"${i}" for i in range(1, 7)], tail=False)
@@ -121,15 +136,14 @@ STRICT_COLUMNS = ["day", "hour", "ip", "ts", "method", "url", "protocol", "statu
                   "referer", "user_agent"]
 
 
-def keep_valid(parsed: DataFrame, struct_col: str = "p") -> DataFrame:
-    """Keep the rows whose parse struct says ``ok``.
+def _once(lines: DataFrame, fields: Column) -> DataFrame:
+    """``day`` and the rewritten field array ``_f``, computed once per line.
 
-    The filter is written as a generator over the already computed struct
-    rather than as a ``where``: a ``where`` would be pushed below the
-    projection and re-evaluate the regular expression a second time.
+    The array comes out of a generator, so later projections and filters
+    read it as a column: the optimizer cannot inline the regular
+    expression into each use, as it would through a plain projection.
     """
-    others = [c for c in parsed.columns if c != struct_col]
-    return parsed.select(*others, F.explode(F.filter(F.array(struct_col), lambda x: x["ok"])).alias(struct_col))
+    return lines.select("day", F.explode(F.array(fields)).alias("_f"))
 
 
 def parse_log_strict(lines: DataFrame) -> DataFrame:
@@ -138,8 +152,8 @@ def parse_log_strict(lines: DataFrame) -> DataFrame:
     Input ``(day, line)``; output ``day, hour, ip, ts, method, url, protocol,
     status smallint, bytes bigint, referer, user_agent``.
     """
-    p = lines.select("day", strict_struct(F.col("line")).alias("p"))
-    return (keep_valid(p)
+    p = _once(lines, strict_fields(F.col("line"))).select("day", _typed_strict(F.col("_f")).alias("p"))
+    return (p.where(F.col("p.ok"))
             .select("day", F.hour("p.ts").alias("hour"), "p.ip", "p.ts", "p.method", "p.url",
                     "p.protocol", "p.status", "p.bytes", "p.referer", "p.user_agent"))
 
@@ -150,8 +164,10 @@ def parse_log_lenient(lines: DataFrame) -> DataFrame:
     Lines with fewer than six tokens give nothing; ``ts`` is NULL when the
     fourth token is not a readable time.
     """
-    p = lines.select("day", lenient_struct(F.col("line")).alias("p"))
-    return (keep_valid(p)
+    f = _once(lines, lenient_fields(F.col("line")))
+    f = f.select("day", "_f", F.explode(F.array(log_time_parts(F.col("_f").getItem(2)))).alias("_t"))
+    p = f.select("day", _typed_lenient(F.col("_f"), F.col("_t")).alias("p"))
+    return (p.where(F.col("p.ok"))
             .select("day", F.hour("p.ts").alias("hour"), "p.ip", "p.ts", "p.request", "p.status"))
 
 

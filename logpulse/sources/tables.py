@@ -35,12 +35,25 @@ def as_date(value) -> _dt.date:
     return _dt.date.fromisoformat(str(value))
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when it has fewer splits than slots.
+
+    Parsing is CPU-bound, and a table stored as a few large row groups
+    would otherwise be parsed by a few tasks.  A scan of many files already
+    has more splits than slots and is left as it is.
+    """
+    slots = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < slots:
+        return lines.repartition(slots)
+    return lines
+
+
 def log_lines(spark: SparkSession, data_dir: str, days=None, lookback: int = 0) -> DataFrame:
     """Raw lines ``(day, line)``; with ``days``, only the files of those days and
     the ``lookback`` days before each."""
     lines = read_table(spark, data_dir, ACCESS_LINES).select(F.col("log_day").alias("day"), "line")
     if days is None:
-        return lines
+        return spread(lines)
     wanted = sorted({as_date(d) for d in days})
     if not wanted:
         return lines.where(F.lit(False))
@@ -49,7 +62,7 @@ def log_lines(spark: SparkSession, data_dir: str, days=None, lookback: int = 0)
         lo = d - _dt.timedelta(days=lookback)
         c = F.col("day").between(F.lit(lo), F.lit(d))
         cond = c if cond is None else (cond | c)
-    return lines.where(cond)
+    return spread(lines.where(cond))
 
 
 def read_log_day(spark: SparkSession, data_dir: str, day) -> DataFrame:
@@ -92,6 +105,12 @@ def collect_days(lines: DataFrame) -> list[_dt.date]:
     return sorted(r["day"] for r in file_days(lines).collect())
 
 
+def log_day_list(spark: SparkSession, data_dir: str) -> list[_dt.date]:
+    """The file days of the line table, read from its day column alone."""
+    scan = read_table(spark, data_dir, ACCESS_LINES).select(F.col("log_day").alias("day"))
+    return collect_days(scan)
+
+
 def ip_range_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range file as text fields ``ip_from, ip_to, code, country``."""
     return read_table(spark, data_dir, IP_RANGES)
