@@ -72,6 +72,10 @@ def lookup_pieces(ranges: DataFrame) -> DataFrame:
 
 
 def _maybe_broadcast(pieces: DataFrame) -> DataFrame:
+    """Broadcast the piece table when its counted size allows, else let the
+    join shuffle on the prefix.  The small table is cached for the count and
+    the join to share."""
+    pieces = pieces.persist()
     if pieces.count() <= BROADCAST_MAX_PIECES:
         return F.broadcast(pieces)
     return pieces

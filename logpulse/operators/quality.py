@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.sources.parse import is_blank, lenient_struct, parse_log_lenient, strict_struct, whole_line_struct
+from logpulse.sources.parse import parse_log_lenient, with_grammar_flags
 
 
 def _line_copies(lines: DataFrame) -> DataFrame:
@@ -21,13 +21,7 @@ def parse_quality(lines: DataFrame) -> DataFrame:
     The grammars are evaluated once per distinct line of a day, weighted by
     its number of copies.
     """
-    copies = _line_copies(lines)
-    flags = copies.select(
-        "day", "n",
-        is_blank(F.col("line")).alias("blank"),
-        strict_struct(F.col("line"))["ok"].alias("strict"),
-        lenient_struct(F.col("line")).alias("tok"),
-        whole_line_struct(F.col("line"))["ok"].alias("whole"))
+    flags = with_grammar_flags(_line_copies(lines), keep=("day", "line", "n"))
 
     def weighted(cond):
         return F.sum(F.when(cond, F.col("n")).otherwise(0))
@@ -35,10 +29,10 @@ def parse_quality(lines: DataFrame) -> DataFrame:
     out = flags.groupBy("day").agg(
         F.sum("n").alias("lines"),
         weighted(F.col("blank")).alias("blank"),
-        weighted(F.col("strict")).alias("strict_valid"),
-        weighted(F.col("tok.ok")).alias("token_valid"),
-        weighted(F.col("tok.ok") & F.col("tok.ts").isNull()).alias("bad_time"),
-        weighted(F.col("whole")).alias("whole_line_valid"),
+        weighted(F.col("strict_ok")).alias("strict_valid"),
+        weighted(F.col("token_ok")).alias("token_valid"),
+        weighted(F.col("token_ok") & ~F.col("token_ts_ok")).alias("bad_time"),
+        weighted(F.col("whole_ok")).alias("whole_line_valid"),
         (F.sum("n") - F.count(F.lit(1))).alias("repeated"))
     return out.select("day", *[F.col(c).cast("bigint").alias(c) for c in
                                ["lines", "blank", "strict_valid", "token_valid", "bad_time",
@@ -57,9 +51,8 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
 def quarantine_malformed_lines(lines: DataFrame) -> DataFrame:
     """Every line the strict grammar rejects, unchanged, with whether the token
     grammar keeps it and whether it is blank."""
-    rejected = lines.where(~strict_struct(F.col("line"))["ok"])
-    return rejected.select("day", "line", lenient_struct(F.col("line"))["ok"].alias("token_valid"),
-                           is_blank(F.col("line")).alias("blank"))
+    flags = with_grammar_flags(lines)
+    return flags.where(~F.col("strict_ok")).select("day", "line", F.col("token_ok").alias("token_valid"), "blank")
 
 
 def misfiled_lines(lines: DataFrame) -> DataFrame:

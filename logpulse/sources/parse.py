@@ -146,6 +146,22 @@ def _once(lines: DataFrame, fields: Column) -> DataFrame:
     return lines.select("day", F.explode(F.array(fields)).alias("_f"))
 
 
+def with_grammar_flags(lines: DataFrame, keep=("day", "line")) -> DataFrame:
+    """``keep`` columns plus ``strict_ok``, ``token_ok``, ``token_ts_ok``,
+    ``whole_ok`` and ``blank`` for each line, every grammar evaluated once."""
+    keep = list(keep)
+    s = lines.select(*keep, F.explode(F.array(strict_fields(F.col("line")))).alias("_s"))
+    s = s.select(*keep, "_s", F.explode(F.array(lenient_fields(F.col("line")))).alias("_l"))
+    s = s.select(*keep, "_s", "_l", F.explode(F.array(log_time_parts(F.col("_l").getItem(2)))).alias("_t"))
+    return s.select(
+        *keep,
+        _typed_strict(F.col("_s"))["ok"].alias("strict_ok"),
+        (F.col("_l").getItem(0) != "").alias("token_ok"),
+        timestamp_from_part_array(F.col("_t")).isNotNull().alias("token_ts_ok"),
+        F.col("line").rlike("^" + WHOLE_LINE_PATTERN + r"\z").alias("whole_ok"),
+        is_blank(F.col("line")).alias("blank"))
+
+
 def parse_log_strict(lines: DataFrame) -> DataFrame:
     """Strict-valid lines as typed request rows (repeats kept).
 
