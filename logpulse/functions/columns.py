@@ -64,6 +64,16 @@ def log_timestamp(text: Column, with_offset: bool = True) -> Column:
     return timestamp_from_parts(*[parts.getItem(i) for i in range(6)])
 
 
+def epoch_seconds(ts: Column) -> Column:
+    """Seconds since 1970-01-01 00:00:00 of a ``timestamp_ntz`` wall-clock value.
+
+    Built from its date and time fields, so no session time zone (and no
+    daylight-saving change) enters the arithmetic.
+    """
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
 def ip_to_long(ip: Column) -> Column:
     """Numeric IPv4 ``a*2^24 + b*2^16 + c*2^8 + d`` for a dotted quad of
     decimal numbers each 0..255; NULL for IPv6, user names and junk."""

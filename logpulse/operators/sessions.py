@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logpulse.functions.columns import epoch_seconds
 from logpulse.operators.geo import attach_country
 
 SESSION_GAP_SECONDS = 1800
@@ -35,7 +36,7 @@ def sessionize_seconds(per_second: DataFrame, gap_seconds: int = SESSION_GAP_SEC
     order = Window.partitionBy("day", "ip").orderBy("ts")
     prev = F.lag("ts").over(order)
     starts = per_second.withColumn(
-        "_new", F.when(prev.isNull() | (F.timestamp_diff("SECOND", prev, F.col("ts")) > gap_seconds), 1)
+        "_new", F.when(prev.isNull() | (epoch_seconds(F.col("ts")) - epoch_seconds(prev) > gap_seconds), 1)
         .otherwise(0))
     numbered = starts.withColumn("_sid", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     sessions = numbered.groupBy("day", "ip", "_sid").agg(
@@ -43,7 +44,7 @@ def sessionize_seconds(per_second: DataFrame, gap_seconds: int = SESSION_GAP_SEC
         F.min_by("referer", "ts").alias("referer"))
     return sessions.select(
         "day", "ip", "start", "end",
-        F.timestamp_diff("SECOND", F.col("start"), F.col("end")).cast("bigint").alias("duration"),
+        (epoch_seconds(F.col("end")) - epoch_seconds(F.col("start"))).cast("bigint").alias("duration"),
         F.col("hits").cast("bigint").alias("hits"), "referer")
 
 

@@ -144,3 +144,17 @@ def test_profile_modes(spark):
     markers = {(r.url, r.marker) for r in filters.like_requests(hits_of(spark, rows)).collect()}
     assert markers == {("/id5?like=1", "like=1"), ("/id5?like=1", "like"), ("/id12?like=1&src=feed", "like=1"),
                        ("/id12?like=1&src=feed", "like"), ("/likes", "like")}
+
+
+def test_sessions_ignore_the_session_time_zone(spark):
+    # 02:29 does not exist in New York on 2024-03-10; the log's wall-clock times must still be 1800 s apart.
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = [("2024-03-10", line("10.0.0.7", "2024-03-10 01:59:00", "/")),
+                ("2024-03-10", line("10.0.0.7", "2024-03-10 02:29:00", "/")),
+                ("2024-03-10", line("10.0.0.7", "2024-03-10 02:59:01", "/"))]
+        s = sessions.sessionize(hits_of(spark, rows)).orderBy("start").collect()
+        assert [(r.duration, r.hits) for r in s] == [(1800, 2), (0, 1)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
