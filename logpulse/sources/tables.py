@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,10 +106,20 @@ def collect_days(lines: DataFrame) -> list[_dt.date]:
     return sorted(r["day"] for r in file_days(lines).collect())
 
 
+_DAY_FOLDER = re.compile(r"/log_day=([0-9]{4}-[0-9]{2}-[0-9]{2})/")
+
+
 def log_day_list(spark: SparkSession, data_dir: str) -> list[_dt.date]:
-    """The file days of the line table, read from its day column alone."""
-    scan = read_table(spark, data_dir, ACCESS_LINES).select(F.col("log_day").alias("day"))
-    return collect_days(scan)
+    """The file days of the line table.
+
+    When the table is stored partitioned by ``log_day`` the days come from
+    its folder names alone; otherwise the day column is scanned.
+    """
+    table = read_table(spark, data_dir, ACCESS_LINES)
+    found = [_DAY_FOLDER.search(f) for f in table.inputFiles()]
+    if found and all(found):
+        return sorted({_dt.date.fromisoformat(m.group(1)) for m in found})
+    return collect_days(table.select(F.col("log_day").alias("day")))
 
 
 def ip_range_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,3 +105,13 @@ def test_consistency_checks_pass(spark, data_root):
     small = os.path.join(data_root, "sf0.001")
     checks = batch.metric_consistency_checks(spark, small)
     assert checks.count() > 0 and checks.where(~F.col("passed")).count() == 0
+
+
+def test_day_list_from_partition_folders(spark, data_root, tmp_path):
+    small = os.path.join(data_root, "sf0.001")
+    copy = tmp_path / "partitioned"
+    spark.read.parquet(os.path.join(small, "access_lines.parquet")).write.partitionBy("log_day").parquet(
+        str(copy / "access_lines.parquet"))
+    assert tables.log_day_list(spark, str(copy)) == tables.log_day_list(spark, small)
+    day = tables.log_day_list(spark, small)[2]
+    assert tables.read_log_day(spark, str(copy), day).count() == tables.read_log_day(spark, small, day).count()
