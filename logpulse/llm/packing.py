@@ -135,7 +135,7 @@ def packed_groups(pieces: DataFrame, capacity: int, step: int, groups: int) -> D
     """Pieces with ``sequence_id, offset``, and ``settled`` where the bin is full or its group meets its bound."""
     columns = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long, settled boolean"
 
-    def pack(key, group: pd.DataFrame) -> pd.DataFrame:
+    def pack(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True], ignore_index=True)
         lengths = group["length"].to_numpy(np.int64)
         bins, offsets, made = best_fit_decreasing(lengths, capacity)
