@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 
 from logpulse.functions.columns import IPV4_MAX, ip_to_long
 
-# Above this many lookup pieces the join shuffles instead of broadcasting.
-BROADCAST_MAX_PIECES = 2_000_000
-
 
 def read_ip_ranges(raw: DataFrame) -> DataFrame:
     """Typed, distinct readable ranges ``ip_from, ip_to bigint, code, country``.
@@ -71,16 +68,6 @@ def lookup_pieces(ranges: DataFrame) -> DataFrame:
         F.col("ip_from").alias("range_from"))
 
 
-def _maybe_broadcast(pieces: DataFrame) -> DataFrame:
-    """Broadcast the piece table when its counted size allows, else let the
-    join shuffle on the prefix.  The small table is cached for the count and
-    the join to share."""
-    pieces = pieces.persist()
-    if pieces.count() <= BROADCAST_MAX_PIECES:
-        return F.broadcast(pieces)
-    return pieces
-
-
 def attach_country(df: DataFrame, ranges: DataFrame, ip_col: str = "ip",
                    pieces: DataFrame | None = None) -> DataFrame:
     """Left-join ``ip_num``, ``country`` and ``range_from`` onto ``df``.
@@ -89,7 +76,7 @@ def attach_country(df: DataFrame, ranges: DataFrame, ip_col: str = "ip",
     so that the join does not repeat per request.  ``country`` is NULL for
     a non-IPv4 address or one below every range.
     """
-    pieces = _maybe_broadcast(pieces if pieces is not None else lookup_pieces(ranges))
+    pieces = pieces if pieces is not None else lookup_pieces(ranges)
     keyed = df.withColumn("ip_num", ip_to_long(F.col(ip_col))).withColumn(
         "_prefix", F.shiftright("ip_num", 16))
     p = pieces.alias("_pc")

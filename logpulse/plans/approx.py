@@ -31,13 +31,9 @@ def approx_users_daily(spark: SparkSession, data_dir: str, days=None) -> DataFra
 
 
 def _country_per_request(requests: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Country of every request by a broadcast piece lookup (no shuffle of
-    the requests; the piece table is bounded by ranges + 65,536 rows)."""
-    pieces = geo.lookup_pieces(ranges)
-    if pieces.count() > geo.BROADCAST_MAX_PIECES:
-        return geo.attach_country(requests, ranges, pieces=pieces)
+    """Country of every request; the piece table has at most ranges + 65,536 rows."""
     keyed = requests.withColumn("ip_num", ip_to_long(F.col("ip"))).withColumn("_prefix", F.shiftright("ip_num", 16))
-    p = F.broadcast(pieces).alias("_pc")
+    p = geo.lookup_pieces(ranges).alias("_pc")
     return keyed.join(p, (keyed["_prefix"] == F.col("_pc.prefix"))
                       & keyed["ip_num"].between(F.col("_pc.lo"), F.col("_pc.hi")), "left")
 

@@ -53,14 +53,23 @@ def _store(spark: SparkSession, data_dir: str, name: str) -> str:
 def _stored(spark, data_dir, name, df, days) -> DataFrame:
     """Write a per-day metric to the store; return its stored rows for ``days``."""
     path = _store(spark, data_dir, name)
-    out = sinks.write_daily_metric(df, path, days)
-    return out.select(*df.columns)
+    out = sinks.write_daily_metric(df, path, days).select(*df.columns)
+    if name == "session_referers":
+        _store_referer_objects(spark, data_dir, out, days)
+    return out
 
 
-def _keyed(spark, data_dir, metric: str, df: DataFrame, entity: str, values: str) -> None:
+def _store_referer_objects(spark, data_dir, referers: DataFrame, days) -> None:
+    """Also keep each day's entry referers as one object, for readers that take a day whole."""
+    pairs = F.array_sort(F.collect_list(F.struct("referer", "sessions")))
+    objects = referers.groupBy("day").agg(F.map_from_entries(pairs).alias("referers"))
+    sinks.replace_days(objects, _store(spark, data_dir, "session_referers_by_day"), days)
+
+
+def _keyed(spark, data_dir, metric: str, df: DataFrame, entity: str, values: str, days) -> None:
     rows = df.select(F.lit(metric).alias("metric"), pack_key(F.col(entity), F.col("day")).alias("row_key"),
                      pack_values(F.col(values)).alias("value"), "day")
-    sinks.write_keyed_metric(rows, _store(spark, data_dir, "keyed"))
+    sinks.write_keyed_metric(rows, _store(spark, data_dir, "keyed"), metric, days)
 
 
 # ---------------------------------------------------------- sources, parse
@@ -134,12 +143,7 @@ def parse_daily_log(spark: SparkSession, data_dir: str, days=None) -> DataFrame:
     lines, report = _inputs(spark, data_dir, days)
     rows = parsed_log_rows(filters.successful_hits(lines))
     path = _store(spark, data_dir, "parsed_log")
-    if len(report) > 1:
-        rows = rows.persist()
-    try:
-        sinks.replace_whole_days(rows, path, report)
-    finally:
-        rows.unpersist()
+    sinks.replace_days(rows, path, report, ("day", "hour"))
     stored = sinks.read_days(spark, path, report, schema=PARSED_LOG_SCHEMA)
     return stored.select("day", "hour", "ip", "ts", "status", "url", "profile", "referer")
 
@@ -297,7 +301,7 @@ def profile_hits_daily(spark: SparkSession, data_dir: str, days=None) -> DataFra
     lines, report = _inputs(spark, data_dir, days)
     out = profiles.profile_hits(filters.page_views(filters.successful_hits(lines)))
     stored = _stored(spark, data_dir, "profile_hits", out, report)
-    _keyed(spark, data_dir, "profile_hits", stored, "page", "hour_counts")
+    _keyed(spark, data_dir, "profile_hits", stored, "page", "hour_counts", report)
     return stored
 
 
@@ -305,7 +309,7 @@ def profile_users_daily(spark: SparkSession, data_dir: str, days=None) -> DataFr
     lines, report = _inputs(spark, data_dir, days)
     out = profiles.profile_users(filters.page_views(filters.successful_hits(lines)))
     stored = _stored(spark, data_dir, "profile_users", out, report)
-    _keyed(spark, data_dir, "profile_users", stored, "page", "hour_counts")
+    _keyed(spark, data_dir, "profile_users", stored, "page", "hour_counts", report)
     return stored
 
 
@@ -318,7 +322,7 @@ def user_most_visited_profiles_daily(spark: SparkSession, data_dir: str, days=No
     lines, report = _inputs(spark, data_dir, days)
     exact = filters.profile_views_of(filters.successful_hits(lines), "exact")
     stored = _stored(spark, data_dir, "user_most_visited_profiles", profiles.user_most_visited_profiles(exact), report)
-    _keyed(spark, data_dir, "user_most_visited_profiles", stored, "ip", "profiles")
+    _keyed(spark, data_dir, "user_most_visited_profiles", stored, "ip", "profiles", report)
     return stored
 
 
@@ -326,7 +330,7 @@ def profile_last_three_liked_users_daily(spark: SparkSession, data_dir: str, day
     lines, report = _inputs(spark, data_dir, days, LOOKBACK_LAST_VISITORS)
     out = profiles.profile_last_three_liked_users(filters.successful_hits(lines), _days_frame(spark, report))
     stored = _stored(spark, data_dir, "profile_last_three_liked_users", out, report)
-    _keyed(spark, data_dir, "profile_last_three_liked_users", stored, "page", "users")
+    _keyed(spark, data_dir, "profile_last_three_liked_users", stored, "page", "users", report)
     return stored
 
 
@@ -391,5 +395,5 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str, days=None) ->
     """Store every strict-rejected line by file day; return the stored rows."""
     lines, report = _inputs(spark, data_dir, days)
     path = _store(spark, data_dir, "quarantine")
-    sinks.write_day_partitions(quality.quarantine_malformed_lines(lines), path)
+    sinks.replace_days(quality.quarantine_malformed_lines(lines), path, report)
     return sinks.read_days(spark, path, report, schema=QUARANTINE_SCHEMA).select("day", "line", "token_valid", "blank")

@@ -41,7 +41,9 @@ def store_root(spark: SparkSession, data_dir: str | None = None) -> str:
             raise RuntimeError(f"set {STORE_CONF} or spark.checkpoint.dir to a shared folder")
         spark.conf.set(STORE_CONF, base)
     if data_dir is not None:
-        tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+        # A URI names the same store from any working directory.
+        named = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+        tag = hashlib.sha1(named.encode()).hexdigest()[:12]
         return base.rstrip("/") + "/" + tag
     return base
 
@@ -65,6 +67,36 @@ def write_day_partitions(df: DataFrame, path: str, partition_by=("day",), fmt: s
      .partitionBy(*partition_by).format(fmt).save(path))
 
 
+def _partition_files(spark: SparkSession, path: str, partition_by) -> dict[str, frozenset[str]]:
+    """The data files of each partition folder below ``path``, by the folder's relative name."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path("/".join([path.rstrip("/"), *(f"{c}=*" for c in partition_by), "part-*"]))
+    found: dict[str, set[str]] = {}
+    for status in pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []:
+        *_, name = parts = status.getPath().toString().split("/")
+        found.setdefault("/".join(parts[-1 - len(partition_by):-1]), set()).add(name)
+    return {folder: frozenset(names) for folder, names in found.items()}
+
+
+def replace_days(df: DataFrame, path: str, days, partition_by=("day",), fmt: str = "parquet", only: str = "") -> None:
+    """Write ``df`` and leave exactly its rows in the partitions of ``days``.
+
+    Partitions of those days that the run has no rows for, such as a day
+    whose corrected log holds no hits, are overwritten with an empty table.
+    ``only`` limits this to folders that hold it in their name.
+    """
+    spark = df.sparkSession
+    before = _partition_files(spark, path, partition_by)
+    write_day_partitions(df, path, partition_by, fmt)
+    wanted = {f"day={d}" for d in days}
+    old = {f for f in before if wanted & set(f.split("/")) and only in f}
+    if not old:
+        return
+    after = _partition_files(spark, path, partition_by)
+    nothing = spark.createDataFrame([], df.drop(*partition_by).schema).coalesce(1)
+    for folder in sorted(f for f in old if after.get(f) == before[f]):
+        nothing.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/{folder}")
+
+
 def read_days(spark: SparkSession, path: str, days=None, schema: str | None = None) -> DataFrame:
     """Read a stored day-partitioned table, optionally only some days."""
     reader = spark.read
@@ -82,9 +114,11 @@ def write_daily_metric(df: DataFrame, path: str, days=None) -> DataFrame:
     The returned frame reads the written table, so later use does not
     recompute the metric.
     """
-    write_day_partitions(df, path)
-    spark = df.sparkSession
-    return read_days(spark, path, days, schema=_ddl(df))
+    if days is None:
+        write_day_partitions(df, path)
+    else:
+        replace_days(df, path, days)
+    return read_days(df.sparkSession, path, days, schema=_ddl(df))
 
 
 def _ddl(df: DataFrame) -> str:
@@ -93,38 +127,26 @@ def _ddl(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
 
 
-def replace_whole_days(df: DataFrame, path: str, days, sub_partition: str = "hour") -> None:
-    """Store a day-and-hour partitioned table, replacing every partition of
-    each written day, so an hour a rerun no longer produces disappears.
-
-    Each day is written to its own ``day=`` folder in overwrite mode.
-    """
-    for d in days:
-        (df.where(F.col("day") == F.lit(d)).drop("day")
-         .write.mode("overwrite").partitionBy(sub_partition)
-         .parquet(f"{path.rstrip('/')}/day={d.isoformat()}"))
-
-
-def write_keyed_metric(df: DataFrame, path: str) -> None:
+def write_keyed_metric(df: DataFrame, path: str, metric: str | None = None, days=()) -> None:
     """Store keyed rows ``metric, row_key, value, day`` for lookup.
 
     The table is partitioned by metric and day, and rows are
     range-partitioned and sorted by key, so Parquet statistics let a lookup
     by key skip most files.  A rerun replaces the (metric, day) partitions
-    it writes and leaves every other metric and day alone.
+    it writes and leaves every other metric and day alone; with ``metric``
+    and ``days``, those without rows are emptied.
     """
     ordered = df.repartitionByRange("metric", "day", "row_key").sortWithinPartitions("metric", "day", "row_key")
-    write_day_partitions(ordered, path, partition_by=("metric", "day"))
+    replace_days(ordered, path, days, ("metric", "day"), only=f"metric={metric}/" if metric else "")
 
 
-def write_text_files(df: DataFrame, path: str, partition_by=("day", "metric"), value_col: str = "content") -> None:
+def write_text_files(df: DataFrame, path: str, days=(), partition_by=("day", "metric"), value_col: str = "content") -> None:
     """One text file per (day, metric) partition holding ``value_col``.
 
-    ``df`` must hold one row per partition.
+    ``df`` must hold one row per partition.  Files of ``days`` that it has no
+    row for are emptied.
     """
-    (df.select(*partition_by, value_col).repartition(*partition_by)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).text(path))
+    replace_days(df.select(*partition_by, value_col).repartition(*partition_by), path, days, partition_by, "text")
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:

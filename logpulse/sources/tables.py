@@ -37,16 +37,12 @@ def as_date(value) -> _dt.date:
 
 
 def spread(lines: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots when it has fewer splits than slots.
+    """Spread a scan that Spark can't split, a single row group, over all task slots.
 
-    Parsing is CPU-bound, and a table stored as a few large row groups
-    would otherwise be parsed by a few tasks.  A scan of many files already
-    has more splits than slots and is left as it is.
+    Parsing is CPU-bound.  Any other scan is left as it is; its splits follow
+    ``spark.sql.files.maxPartitionBytes``.
     """
-    slots = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < slots:
-        return lines.repartition(slots)
-    return lines
+    return lines.repartition(lines.sparkSession.sparkContext.defaultParallelism) if lines.rdd.getNumPartitions() == 1 else lines
 
 
 def log_lines(spark: SparkSession, data_dir: str, days=None, lookback: int = 0) -> DataFrame:

@@ -33,12 +33,18 @@ from logpulse.sources import sinks, tables
 LINE_SCHEMA = "log_day date, line string"
 
 
-def line_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The line table files under ``source_dir`` as a stream of ``(day, line)``."""
-    stream = (spark.readStream.schema(LINE_SCHEMA)
-              .option("pathGlobFilter", f"{tables.ACCESS_LINES}*.parquet")
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(source_dir))
+def line_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """The line table under ``source_dir`` as a stream of ``(day, line)``.
+
+    A table that is a folder, partitioned or not, is read with all its part
+    files; one that is a single file is picked from the folder around it.
+    """
+    reader = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    table = spark._jvm.org.apache.hadoop.fs.Path(tables.table_path(source_dir, tables.ACCESS_LINES))
+    if table.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(table).isDirectory():
+        stream = reader.parquet(table.toString())
+    else:
+        stream = reader.option("pathGlobFilter", table.getName()).parquet(source_dir)
     return stream.select(F.col("log_day").alias("day"), "line")
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from logpulse.plans import batch, daily, reports
@@ -101,6 +102,58 @@ def test_streams_end_equal_to_batch_and_restart_counts_once(spark, data_root, fr
     assert _rows(streams.stream_quarantine(spark, small)) == _rows(daily.quarantine_malformed_lines(spark, small))
 
 
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_streams_read_every_part_file(spark, data_root, fresh_store, tmp_path, partitioned):
+    lines = spark.read.parquet(os.path.join(data_root, "sf0.001", "access_lines.parquet")).repartition(3)
+    writer = lines.write.partitionBy("log_day") if partitioned else lines.write
+    writer.parquet(str(tmp_path / "access_lines.parquet"))
+    folder = str(tmp_path)
+    assert _rows(streams.stream_total_hits(spark, folder)) == _rows(daily.total_hits_daily(spark, folder))
+    assert _rows(streams.stream_hits_by_hour(spark, folder)) == _rows(daily.hits_by_hours_daily(spark, folder))
+    hits = {(r.day, r.page): r.hour_counts for r in daily.profile_hits_daily(spark, folder).collect()}
+    assert {(r.day, r.page): r.hit_counts for r in streams.stream_profile_hits(spark, folder).collect()} == hits
+
+
+def test_rerun_of_a_day_without_hits_leaves_no_old_rows(spark, fresh_store, tmp_path):
+    """A made-up log whose second day is corrected to failures only."""
+    folder, first, second = str(tmp_path), dt.date(2025, 3, 1), dt.date(2025, 3, 2)
+
+    def deliver(status):
+        rows = [(day, f'1.2.3.4 - - [{day:%d/%b/%Y}:10:00:00 +0300] "GET /id{i} HTTP/1.1" {200 if day == first else status} 5 "-" "x"')
+                for day in (first, second) for i in range(3)] + [(first, "broken")] + [(second, "broken")] * (status == 200)
+        spark.createDataFrame(rows, "log_day date, line string").write.mode("overwrite").parquet(folder + "/access_lines.parquet")
+
+    jobs = [daily.total_hits_daily, daily.parse_daily_log, daily.profile_hits_daily, daily.quarantine_malformed_lines, daily.session_referers_daily]
+    deliver(200)
+    before = [job(spark, folder).collect() for job in jobs]
+    assert [{row.day for row in rows} for rows in before] == [{first, second}] * len(jobs)
+    deliver(404)
+    for job, old in zip(jobs, before, strict=True):
+        assert job(spark, folder, [second]).count() == 0
+        assert sorted(map(str, job(spark, folder).collect())) == sorted(str(row) for row in old if row.day == first)
+    keyed = spark.read.parquet(daily._store(spark, folder, "keyed"))
+    assert {row.day for row in keyed.select("day").distinct().collect()} == {first}
+    objects = spark.read.parquet(daily._store(spark, folder, "session_referers_by_day")).collect()
+    assert [(row.day, row.referers) for row in objects] == [(first, {"-": 1})]
+
+
+def test_second_report_reads_stored_results(spark, data_root, fresh_store, monkeypatch):
+    small = os.path.join(data_root, "sf0.001")
+    days = tables.log_day_list(spark, small)[:2]
+    site = reports.daily_report(spark, small, *days).collect()
+    profile = reports.profile_report(spark, small, *days, profile="id1", ip="203.0.113.77").collect()
+    assert profile[0].profile_hits == daily.profile_hits_daily(spark, small, days[:1]).where("page = '/id1'").first().hour_counts
+    monkeypatch.setattr(tables, "log_lines", None)  # any job over raw lines would fail
+    assert reports.daily_report(spark, small, *days).collect() == site
+    assert reports.profile_report(spark, small, *days, profile="id1", ip="203.0.113.77").collect() == profile
+
+
+def test_store_of_a_uri_is_the_same_from_any_folder(spark, fresh_store, tmp_path, monkeypatch):
+    here = sinks.store_root(spark, "hdfs:///data/weblog")
+    monkeypatch.chdir(tmp_path)
+    assert sinks.store_root(spark, "hdfs:///data/weblog") == here
+
+
 def test_consistency_checks_pass(spark, data_root):
     small = os.path.join(data_root, "sf0.001")
     checks = batch.metric_consistency_checks(spark, small)
