@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 import unicodedata
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,7 @@ _SPACES = re.compile(f"[{byte_pairs.SPACE}]+")
 _WORD_END = "\n"
 
 
+@lru_cache(maxsize=1)  # a worker keeps it for its next tasks
 def word_encoder(content: bytes):
     """A function from a text to its ids as little-endian bytes, for a tokenizer with word ends.
 

@@ -7,6 +7,8 @@ counted directly and only the rest are merged.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ def whole_tokens(vocabulary: dict[str, int], encode) -> list[str]:
     return found
 
 
+@lru_cache(maxsize=1)  # a worker keeps it for its next tasks
 def token_counter(content: bytes):
     """A function from a text to its number of tokens, for a byte-level tokenizer's JSON."""
     vocabulary, special = byte_pairs.read_vocabulary(content)
