@@ -14,6 +14,7 @@ import hashlib
 import json
 import zlib
 from collections import Counter
+from functools import cached_property, lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ LONGEST_WORD = 32
 RANK_BUCKETS = 8192
 
 
-def piece_counts(documents: DataFrame, text: str = "text", held: int = 200_000) -> DataFrame:
+def piece_counts(documents: DataFrame, text: str = "text", held: int = 100_000) -> DataFrame:
     """``piece, n``: how often each pre-token occurs in all texts."""
 
     def count(batches):
@@ -117,32 +118,43 @@ def word_dictionary(documents: DataFrame, ranks: dict[bytes, int], most: int = D
     return found
 
 
+class TextEncoder:
+    """Ids of texts from a dictionary of words, with other words merged; a worker keeps it for its next tasks."""
+
+    def __init__(self, rank_file: bytes, words: dict[str, str]):
+        self.rank_file, self.words = rank_file, words
+
+    @cached_property
+    def merge(self):
+        return byte_pairs.merger(byte_pairs.read_ranks(self.rank_file))
+
+    @cached_property
+    def after_space(self) -> byte_pairs.Memo:
+        return byte_pairs.Memo(lambda unit: self.ids_of(" " + unit), limit=100_000)
+
+    def ids_of(self, text: str) -> str:
+        return " ".join(self.words.get(piece) or " ".join(map(str, self.merge(piece))) for piece in byte_pairs.pieces(text))
+
+    def encode(self, text: str) -> str:
+        first, *rest = byte_pairs.units(text)
+        found = [self.ids_of(first)] if first else []
+        found.extend(map(self.after_space.__getitem__, rest))
+        return " ".join(found)
+
+
 def encode_texts(documents: DataFrame, rank_file: bytes, most: int = DICTIONARY_WORDS) -> DataFrame:
     """``doc_id, ids`` for each row: the text's ids as decimals joined by spaces.
 
     A null text counts as empty and has no ids.  Repeated rows and null ids
     give a row each; other columns are ignored.
     """
-    ranks = byte_pairs.read_ranks(rank_file)
-    shared = documents.sparkSession.sparkContext.broadcast((rank_file, word_dictionary(documents, ranks, most)))
-
-    def make():
-        content, words = shared.value
-        merge = byte_pairs.merger(byte_pairs.read_ranks(content))
-        ids_of = lambda text: " ".join(words.get(piece) or " ".join(map(str, merge(piece))) for piece in byte_pairs.pieces(text))
-        after_space = byte_pairs.Memo(lambda unit: ids_of(" " + unit))
-
-        def row(doc_id, text):
-            first, *rest = byte_pairs.units(text or "")
-            found = [ids_of(first)] if first else []
-            found.extend(map(after_space.__getitem__, rest))
-            return doc_id, " ".join(found)
-
-        return row
-
+    words = word_dictionary(documents, byte_pairs.read_ranks(rank_file), most)
+    shared = documents.sparkSession.sparkContext.broadcast(TextEncoder(rank_file, words))
+    make = lambda: lambda doc_id, text, encoder=shared.value: (doc_id, encoder.encode(text or ""))
     return map_rows_with(documents.select(F.col("doc_id").cast("long"), "text"), make, "doc_id long, ids string")
 
 
+@lru_cache(maxsize=1)
 def decoder(rank_file: bytes):
     """A function from ids, as decimals joined by spaces, to the bytes they stand for."""
     token_bytes = {str(rank): token for token, rank in byte_pairs.read_ranks(rank_file).items()}

@@ -67,18 +67,19 @@ def map_rows_with(rows: DataFrame, make: Callable[[], Callable[..., tuple]], sch
     return flat_map_with(rows, lambda: lambda *values, f=make(): (f(*values),), schema)
 
 
-def flat_map_with(rows: DataFrame, make: Callable[[], Callable[..., Iterator[tuple]]], schema: str, most: int = 20_000) -> DataFrame:
+def flat_map_with(rows: DataFrame, make: Callable[[], Callable[..., Iterator[tuple]]], schema: str, most: int = 1000) -> DataFrame:
     """Any number of output rows for each input row; at most about ``most`` are held at once."""
     arrow = arrow_schema(rows.sparkSession, schema)
 
     def run(batches):
         function, out = make(), []
         for batch in batches:
-            for values in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                out.extend(function(*values))
-                if len(out) >= most:
-                    yield as_batch(out, arrow)
-                    out = []
+            for at in range(0, batch.num_rows, most):
+                for values in zip(*(column.to_pylist() for column in batch.slice(at, most).columns), strict=True):
+                    out.extend(function(*values))
+                    if len(out) >= most:
+                        yield as_batch(out, arrow)
+                        out = []
         if out:
             yield as_batch(out, arrow)
 
