@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpulse.llm.byte_pairs import Memo
-from logpulse.llm.shared import flat_map_with, read_table
+from logpulse.llm.shared import Workspace, flat_map_with, read_table
 
 SAMPLE_DOCUMENTS = 12_000  # labelled texts that the model is fitted on, at most
 THRESHOLD = 0.7
@@ -111,8 +111,8 @@ def text_features(text: str, by_token: Memo) -> set[int]:
     return found
 
 
-def labelled_features(documents: DataFrame, labels: DataFrame, pairs: np.ndarray, most: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Labels and features of at most about ``most`` labelled texts, chosen by a hash of their ids."""
+def labelled_features(documents: DataFrame, labels: DataFrame, pairs: np.ndarray, most: int) -> DataFrame:
+    """``toxic, features`` of at most about ``most`` labelled texts, chosen by a hash of their ids."""
     known = labels.where("toxic is not null and doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "toxic").dropDuplicates(["doc_id"])
     part = min(1.0, most / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(part * 1_000_000))
@@ -121,33 +121,38 @@ def labelled_features(documents: DataFrame, labels: DataFrame, pairs: np.ndarray
 
     def make():
         by_token = features_by_token(table)
-        return lambda text, toxic: [(toxic, np.array(sorted(text_features(text or "", by_token)), np.uint32).tobytes())]
+        return lambda text, toxic: [(toxic, list(text_features(text or "", by_token)))]
 
-    found = flat_map_with(rows, make, "toxic int, features binary", 1000).collect()
-    found.sort(key=lambda row: (row["toxic"], row["features"]))
-    return np.array([row["toxic"] for row in found], float), [np.frombuffer(row["features"], np.uint32) for row in found]
+    return flat_map_with(rows, make, "toxic int, features array<long>", 200)
 
 
-def fit(toxic: np.ndarray, features: list[np.ndarray], steps: int = 400, shrink: float = 2e-4) -> tuple[float, dict[int, float]]:
+def telling_features(texts: DataFrame) -> tuple[np.ndarray, list[list[int]]]:
+    """Labels of ``texts`` and those of their features that surely stand more often in toxic ones.
+
+    Spark counts the features, so only the chosen ones come to the driver.
+    """
+    many, toxic = texts.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    known: set[int] = set()
+    if 0 < toxic < many:
+        counts = (texts.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
+                  .agg((F.sum("toxic") + 0.5).alias("bad"), (F.sum(1 - F.col("toxic")) + 0.5).alias("good")).where("bad > 5"))
+        sure = F.log(F.col("bad") / F.col("good")) - float(np.log(toxic / (many - toxic))) - 2 * F.sqrt(1 / F.col("bad") + 1 / F.col("good"))
+        known.update(row["feature"] for row in counts.withColumn("sure", sure).where("sure > 0").orderBy(F.desc("sure"), "feature").limit(MOST_FEATURES).collect())
+    held = flat_map_with(texts, lambda: lambda toxic, features: [(toxic, sorted(known.intersection(features)))], "toxic int, features array<long>").collect()
+    held.sort()
+    return np.array([row["toxic"] for row in held], float), [row["features"] for row in held]
+
+
+def fit(toxic: np.ndarray, features: list[list[int]], steps: int = 400, shrink: float = 2e-4) -> tuple[float, dict[int, float]]:
     """Bias and weights of a sparse logistic model.
 
-    Only features that surely stand more often in toxic texts are weighed; a
-    penalty on the weights' sum leaves out those that others explain.
+    A penalty on the weights' sum leaves out features that others explain.
     """
     many = len(toxic)
     if not many or toxic.min() == toxic.max():
         return (20.0 if many and toxic[0] else -20.0), {}
     row = np.repeat(np.arange(many), [len(x) for x in features])
-    names, column = np.unique(np.concatenate(features), return_inverse=True)
-    bad = np.bincount(column, toxic[row], len(names))
-    good = np.bincount(column, minlength=len(names)) - bad
-    odds = np.log((bad + 0.5) / (good + 0.5)) - np.log(toxic.sum() / (many - toxic.sum()))
-    sure = odds - 2 * np.sqrt(1 / (bad + 0.5) + 1 / (good + 0.5))
-    chosen = np.argsort(-sure, kind="stable")[:MOST_FEATURES]
-    chosen = chosen[(sure[chosen] > 0) & (bad[chosen] >= 5)]
-    place = np.full(len(names), -1)
-    place[chosen] = np.arange(len(chosen))
-    row, column = row[place[column] >= 0], place[column[place[column] >= 0]]
+    chosen, column = np.unique(np.array([x for held in features for x in held], np.int64), return_inverse=True)
 
     weights, bias, seen, seen_bias = np.zeros(len(chosen)), 0.0, np.full(len(chosen), 1e-8), 1e-8
     balance = np.where(toxic > 0, many / (2 * toxic.sum()), many / (2 * (many - toxic.sum())))
@@ -161,7 +166,7 @@ def fit(toxic: np.ndarray, features: list[np.ndarray], steps: int = 400, shrink:
         weights -= rate * slope
         weights = np.maximum(weights - rate * shrink, 0.0)
         bias -= 0.5 * error.sum() / np.sqrt(seen_bias)
-    return float(bias), {int(names[c]): float(w) for c, w in zip(chosen, weights, strict=True) if w > 0}
+    return float(bias), {int(c): float(w) for c, w in zip(chosen, weights, strict=True) if w > 0}
 
 
 def toxicity_scorer(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS):
@@ -172,7 +177,8 @@ def toxicity_scorer(documents: DataFrame, labels: DataFrame, sample: int = SAMPL
     text counts as empty, and without labels every text scores about 0.
     """
     pairs = letter_pairs(documents)
-    bias, weights = fit(*labelled_features(documents, labels, pairs, sample))
+    texts = Workspace(documents.sparkSession).keep(labelled_features(documents, labels, pairs, sample))
+    bias, weights = fit(*telling_features(texts))
     shared = documents.sparkSession.sparkContext.broadcast((pairs.tolist(), bias, weights))
 
     @F.pandas_udf("double")
