@@ -3,45 +3,34 @@ misfiled lines and the quarantine of rejected lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.sources.parse import parse_log_lenient, with_grammar_flags
+from logpulse.sources.parse import parse_log_lenient, strict_valid, with_grammar_flags
 
 
-def _line_copies(lines: DataFrame) -> DataFrame:
-    """``day, line, n``: each distinct line text of a file day with its copies."""
-    return lines.groupBy("day", "line").agg(F.count(F.lit(1)).alias("n"))
+def _digest() -> Column:
+    """What equal lines are grouped by, so that their texts aren't shuffled."""
+    return F.unhex(F.sha2(F.col("line"), 256)).alias("digest")
 
 
 def parse_quality(lines: DataFrame) -> DataFrame:
     """Per file day: lines, blank, strict_valid, token_valid, bad_time,
-    whole_line_valid and repeated (rows minus distinct lines).
-
-    The grammars are evaluated once per distinct line of a day, weighted by
-    its number of copies.
-    """
-    flags = with_grammar_flags(_line_copies(lines), keep=("day", "line", "n"))
-
-    def weighted(cond):
-        return F.sum(F.when(cond, F.col("n")).otherwise(0))
-
-    out = flags.groupBy("day").agg(
-        F.sum("n").alias("lines"),
-        weighted(F.col("blank")).alias("blank"),
-        weighted(F.col("strict_ok")).alias("strict_valid"),
-        weighted(F.col("token_ok")).alias("token_valid"),
-        weighted(F.col("token_ok") & ~F.col("token_ts_ok")).alias("bad_time"),
-        weighted(F.col("whole_ok")).alias("whole_line_valid"),
-        (F.sum("n") - F.count(F.lit(1))).alias("repeated"))
-    return out.select("day", *[F.col(c).cast("bigint").alias(c) for c in
-                               ["lines", "blank", "strict_valid", "token_valid", "bad_time",
-                                "whole_line_valid", "repeated"]])
+    whole_line_valid and repeated (rows minus distinct lines)."""
+    flags = with_grammar_flags(lines).withColumn("bad_time", F.col("token_ok") & ~F.col("token_ts_ok"))
+    counted = {"blank": "blank", "strict_valid": "strict_ok", "token_valid": "token_ok",
+               "bad_time": "bad_time", "whole_line_valid": "whole_ok"}
+    copies = flags.groupBy("day", _digest()).agg(
+        F.count(F.lit(1)).alias("lines"), *[F.count_if(F.col(flag)).alias(name) for name, flag in counted.items()])
+    return copies.groupBy("day").agg(
+        F.sum("lines").alias("lines"), *[F.sum(name).alias(name) for name in counted],
+        (F.sum("lines") - F.count(F.lit(1))).alias("repeated"))
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Per file day: lines, distinct_lines, repeated_texts and extra_copies."""
-    out = _line_copies(lines).groupBy("day").agg(
+    copies = lines.groupBy("day", _digest()).agg(F.count(F.lit(1)).alias("n"))
+    out = copies.groupBy("day").agg(
         F.sum("n").alias("lines"), F.count(F.lit(1)).alias("distinct_lines"),
         F.count_if(F.col("n") > 1).alias("repeated_texts"))
     return out.select("day", F.col("lines").cast("bigint"), "distinct_lines", "repeated_texts",
@@ -50,9 +39,10 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
 
 def quarantine_malformed_lines(lines: DataFrame) -> DataFrame:
     """Every line the strict grammar rejects, unchanged, with whether the token
-    grammar keeps it and whether it is blank."""
-    flags = with_grammar_flags(lines)
-    return flags.where(~F.col("strict_ok")).select("day", "line", F.col("token_ok").alias("token_valid"), "blank")
+    grammar keeps it and whether it is blank.  Only rejected lines meet the
+    other grammars."""
+    flags = with_grammar_flags(strict_valid(lines).where("not strict_ok"))
+    return flags.select("day", "line", F.col("token_ok").alias("token_valid"), "blank")
 
 
 def misfiled_lines(lines: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from logpulse.plans import daily
 from logpulse.sources import tables
 
 LG_K = 14
+THETA_LG_ENTRIES = 20  # few new addresses among millions of known ones need large sketches
 
 
 def _estimate(col: str = "ip") -> F.Column:
@@ -72,26 +73,28 @@ def approx_top_profiles(spark: SparkSession, data_dir: str, days=None, k: int =
     return top.select("day", "profile", F.col("views").cast("double").alias("views"))
 
 
-def approx_new_users(spark: SparkSession, data_dir: str, days=None,
-                     lookback: int = daily.LOOKBACK_NEW_USERS) -> DataFrame:
-    """New users per day from per-(file day, written day) address sketches.
+def new_user_estimates(counted: DataFrame, report: DataFrame, lookback: int = daily.LOOKBACK_NEW_USERS) -> DataFrame:
+    """``day, users`` for each of the ``report`` days from address sketches per (file day, written day).
 
-    For report day D, ``S`` is the union of sketches of addresses written on
-    D and ``U`` of those written on D-13..D-1, both over the files of
-    D-13..D.  New users are estimated as ``|S ∪ U| - |U|``.  Only the
-    sketches are combined per report day; no address set is kept.
+    New on day D are the addresses written on D less those written on
+    D-lookback..D-1, over the files of D-lookback..D.  Theta sketches estimate
+    that difference itself; subtracting two estimated totals would leave an
+    error as large as theirs.  No address set is kept.
     """
-    lines, report = daily._inputs(spark, data_dir, days, lookback)
-    counted = filters.counted_requests(lines).where(F.col("ts").isNotNull())
-    sketches = (counted.select(F.col("day").alias("file_day"), F.to_date("ts").alias("d"), "ip")
-                .groupBy("file_day", "d").agg(F.hll_sketch_agg("ip", LG_K).alias("sk")))
+    sketches = (counted.where(F.col("ts").isNotNull()).select(F.col("day").alias("file_day"), F.to_date("ts").alias("d"), "ip")
+                .groupBy("file_day", "d").agg(F.theta_sketch_agg("ip", THETA_LG_ENTRIES).alias("sk")))
     spread = sketches.select("file_day", "d", "sk", F.explode(F.sequence(
         F.col("file_day"), F.date_add("file_day", lookback), F.expr("interval 1 day"))).alias("day"))
-    spread = spread.join(F.broadcast(daily._days_frame(spark, report)), "day")
-    in_window = spread.where(F.col("d").between(F.date_sub("day", lookback), F.col("day")))
-    today = in_window.where(F.col("d") == F.col("day")).groupBy("day").agg(F.hll_union_agg("sk").alias("s"))
-    before = in_window.where(F.col("d") < F.col("day")).groupBy("day").agg(F.hll_union_agg("sk").alias("u"))
-    both = today.join(before, "day", "left")
-    est = F.when(F.col("u").isNull(), F.hll_sketch_estimate("s")).otherwise(
-        F.hll_sketch_estimate(F.hll_union("s", "u")) - F.hll_sketch_estimate("u"))
-    return both.select("day", F.greatest(est.cast("double"), F.lit(0.0)).alias("users"))
+    in_window = (spread.join(F.broadcast(report), "day")
+                 .where(F.col("d").between(F.date_sub("day", lookback), F.col("day"))))
+    united = in_window.groupBy("day", (F.col("d") == F.col("day")).alias("today")).agg(
+        F.theta_union_agg("sk", THETA_LG_ENTRIES).alias("sk"))
+    today, before = united.where("today").select("day", "sk"), united.where("not today").select("day", F.col("sk").alias("seen"))
+    fresh = F.when(F.col("seen").isNull(), F.col("sk")).otherwise(F.theta_difference("sk", "seen"))
+    return today.join(before, "day", "left").select("day", F.theta_sketch_estimate(fresh).cast("double").alias("users"))
+
+
+def approx_new_users(spark: SparkSession, data_dir: str, days=None) -> DataFrame:
+    """New users per day, from mergeable sketches of each file."""
+    lines, report = daily._inputs(spark, data_dir, days, daily.LOOKBACK_NEW_USERS)
+    return new_user_estimates(filters.counted_requests(lines), daily._days_frame(spark, report))

@@ -148,6 +148,18 @@ def parse_daily_log(spark: SparkSession, data_dir: str, days=None) -> DataFrame:
     return stored.select("day", "hour", "ip", "ts", "status", "url", "profile", "referer")
 
 
+def counted_log(spark: SparkSession, data_dir: str, days=None) -> DataFrame:
+    """Store the requests that the token grammar counts, by day, and return them.
+
+    Jobs that run together read this table instead of parsing the lines again.
+    """
+    lines, report = _inputs(spark, data_dir, days)
+    rows = filters.counted_requests(lines).select("day", "ip", "ts", "request")
+    path = _store(spark, data_dir, "counted_log")
+    sinks.replace_days(rows, path, report)
+    return sinks.read_days(spark, path, report, schema="ip string, ts timestamp_ntz, request string, day date")
+
+
 # ------------------------------------------------------------------ traffic
 
 def total_hits_daily(spark: SparkSession, data_dir: str, days=None) -> DataFrame:

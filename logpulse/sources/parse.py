@@ -94,11 +94,6 @@ def _typed_strict(f: Column) -> Column:
     )
 
 
-def strict_struct(line: Column) -> Column:
-    """Typed strict parse of one line as a struct; ``ok`` tells validity."""
-    return _typed_strict(strict_fields(line))
-
-
 LENIENT_GROUPS = ["$10", "$1$2$3", "$4$5$6", "$7$8$9", "$11$12$13"]
 
 
@@ -146,10 +141,16 @@ def _once(lines: DataFrame, fields: Column) -> DataFrame:
     return lines.select("day", F.explode(F.array(fields)).alias("_f"))
 
 
-def with_grammar_flags(lines: DataFrame, keep=("day", "line")) -> DataFrame:
-    """``keep`` columns plus ``strict_ok``, ``token_ok``, ``token_ts_ok``,
+def strict_valid(lines: DataFrame) -> DataFrame:
+    """``day, line`` with ``strict_ok``: whether the strict grammar takes the line."""
+    fields = lines.select("day", "line", F.explode(F.array(strict_fields(F.col("line")))).alias("_s"))
+    return fields.select("day", "line", _typed_strict(F.col("_s"))["ok"].alias("strict_ok"))
+
+
+def with_grammar_flags(lines: DataFrame) -> DataFrame:
+    """``day, line`` plus ``strict_ok``, ``token_ok``, ``token_ts_ok``,
     ``whole_ok`` and ``blank`` for each line, every grammar evaluated once."""
-    keep = list(keep)
+    keep = ["day", "line"]
     s = lines.select(*keep, F.explode(F.array(strict_fields(F.col("line")))).alias("_s"))
     s = s.select(*keep, "_s", F.explode(F.array(lenient_fields(F.col("line")))).alias("_l"))
     s = s.select(*keep, "_s", "_l", F.explode(F.array(log_time_parts(F.col("_l").getItem(2)))).alias("_t"))

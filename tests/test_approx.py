@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from logpulse.plans import approx, daily
 
 
@@ -24,7 +27,6 @@ def test_estimates_within_bounds(spark, data_root):
 
 def test_top_profiles_are_the_most_viewed(spark, data_root):
     sf = os.path.join(data_root, "sf0.01")
-    from pyspark.sql import functions as F
     exact = daily.profile_views(spark, sf).where(F.col("mode") == "exact")
     counts = {}
     for r in exact.groupBy("day", "profile").count().collect():
@@ -40,3 +42,19 @@ def test_top_profiles_are_the_most_viewed(spark, data_root):
         assert len(top) == min(10, len(c))
         for p, v in top.items():
             assert c[p] >= tenth - 0.001 * total and abs(v - c[p]) <= 0.001 * total
+
+
+def test_few_new_users_among_millions(spark):
+    """Ten thousand new addresses on a day that five million known ones visit too."""
+    first, second = dt.date(2025, 3, 1), dt.date(2025, 3, 2)
+    known = spark.range(5_000_000).select("id", F.explode(F.array(F.lit(first), F.lit(second))).alias("day"))
+    new = spark.range(5_000_000, 5_010_000).select("id", F.lit(second).alias("day"))
+    counted = known.union(new).select("day", F.col("day").cast("timestamp_ntz").alias("ts"), F.col("id").cast("string").alias("ip"))
+    found = {r.day: r.users for r in approx.new_user_estimates(counted, daily._days_frame(spark, [first, second])).collect()}
+    assert abs(found[first] - 5_000_000) <= 250_000 and abs(found[second] - 10_000) <= 1_000
+
+
+def test_new_users_of_small_days_are_exact(spark, data_root):
+    small = os.path.join(data_root, "sf0.001")
+    exact = {r.day: r.users for r in daily.new_users_daily(spark, small).collect()}
+    assert {r.day: r.users for r in approx.approx_new_users(spark, small).collect()} == exact

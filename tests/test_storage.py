@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from logpulse.operators import filters
 from logpulse.plans import batch, daily, reports
 from logpulse.sources import sinks, tables
 from logpulse.streaming import jobs as streams
@@ -160,6 +161,17 @@ def test_consistency_checks_pass(spark, data_root):
     assert checks.count() > 0 and checks.where(~F.col("passed")).count() == 0
 
 
+def test_consistency_checks_report_a_wrong_metric(spark, data_root):
+    small = os.path.join(data_root, "sf0.001")
+    day = tables.log_day_list(spark, small)[0]
+    lines = tables.log_lines(spark, small, [day])
+    found = batch.checked_metrics(filters.successful_hits(lines), filters.counted_requests(lines), daily.read_ip_ranges(spark, small))
+    found["hits_by_hours"] = found["hits_by_hours"].withColumn("hits", F.col("hits") + (F.col("hour") == 12).cast("int"))
+    checks = {r.check: r for r in batch.consistency_checks(found).collect()}
+    assert len(checks) == 5 and [name for name, r in checks.items() if not r.passed] == ["hours_sum"]
+    assert checks["hours_sum"].actual == checks["hours_sum"].expected + 1
+
+
 def test_day_list_from_partition_folders(spark, data_root, tmp_path):
     small = os.path.join(data_root, "sf0.001")
     copy = tmp_path / "partitioned"
