@@ -21,8 +21,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of smallest id from each group of near copies; documents without an id stay."""
-    first = similar_texts.link_similar(docs).where("doc_id = component_id").select("doc_id")
+    """The document of smallest id from each group of near copies; documents without an id stay.
+
+    Near copies share at least 80 % of their runs of five words.
+    """
+    first = similar_texts.link_similar(docs, words_each=5, percent=80).where("doc_id = component_id").select("doc_id")
     return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
 
 

@@ -31,6 +31,7 @@ from logpulse.llm.shared import Workspace, flat_map_with, map_rows_with, read_ta
 SHINGLE_WORDS = 4
 PERCENT = 85
 LEAST_IN_SEGMENT = 5  # shingles that a segment should hold on average
+LEAST_IN_MANY = 3  # the same where segments are many and spare ones make up for the empty
 BLOCK_MEMBERS = 1024
 HOT_SHARE = 10_000  # at most so many sets are common enough to be named to every task
 
@@ -96,7 +97,7 @@ def allocation(band: int, percent: int) -> tuple[int, int, int]:
     needed = 1 + max(most_different(largest, other, percent) for other in range(max(1, largest * percent // 100), largest + 1)) if largest < 5000 else 2 + int(2 * largest * (100 - percent) / (100 + percent))
     if needed == 1:
         return 0, 0, 0  # only equal sets link
-    if start / needed >= LEAST_IN_SEGMENT and needed > 8:
+    if start / needed >= LEAST_IN_MANY and needed > 8:
         return needed, 0, 2 + int(2 * needed * exp(-start / needed))
     options = [(needed - 2 * loose if needed > 2 * loose else 0, loose) for loose in range((needed + 1) // 2 + 1)]
     wide = [x for x in options if start / sum(x) >= LEAST_IN_SEGMENT] or options[-1:]

@@ -21,3 +21,12 @@ def test_stages_keep_and_drop(spark, tmp_path):
         docs = stage(spark, docs, folder)
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", "component"]
     assert docs.where("doc_id = 1002").first().text == "write to [EMAIL]"
+
+
+def test_near_copies_with_two_changed_words(spark):
+    words = [f"word{i}" for i in range(100)]
+    changed = ["new" if i in (30, 70) else word for i, word in enumerate(words)]
+    other = ["new" if i in (20, 50, 80) else word for i, word in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed)), (3, " ".join(other))], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    assert {row.doc_id for row in kept.collect()} == {1, 3}

@@ -118,9 +118,9 @@ def test_chunks_survive_a_shift():
     assert fingerprints.containment(fingerprints.chunk_lengths(text), fingerprints.chunk_lengths("new start " + text)) > 0.95
 
 
-def all_components(rows):
+def all_components(rows, words_each, percent):
     """Components by comparing every two sets that share a shingle."""
-    hashes, sets, parent, holders = similar_texts.shingle_hasher(), {}, {}, defaultdict(list)
+    hashes, sets, parent, holders = similar_texts.shingle_hasher(words_each), {}, {}, defaultdict(list)
 
     def root(x):
         while parent[x] != x:
@@ -133,13 +133,14 @@ def all_components(rows):
             shared.update(holders[shingle])
             holders[shingle].append(i)
         for j, many in shared.items():
-            if 100 * many >= 85 * (len(sets[i]) + len(sets[j]) - many):
+            if 100 * many >= percent * (len(sets[i]) + len(sets[j]) - many):
                 low, high = sorted((root(i), root(j)))
                 parent[high] = low
     return {i: (len(sets[i]), root(i)) for i in sets}
 
 
-def test_similar_texts(spark):
+@pytest.mark.parametrize(("words_each", "percent"), [(4, 85), (5, 80)])
+def test_similar_texts(spark, words_each, percent):
     pick, rows = random.Random(8), [(10_000, None), (10_001, ""), (10_002, " \t")]
     for size in [2, 3, 8, 12, 16, 25, 60, 200] * 3:
         words = [pick.choice("abcdefghijklmnop") * pick.randint(1, 3) for _ in range(size)]
@@ -149,8 +150,8 @@ def test_similar_texts(spark):
                 at = pick.randrange(len(copy))
                 copy[at : at + 1] = pick.choice([["new"], [copy[at], "more"], []]) or copy[at : at + 1]
             rows.append((len(rows), " ".join(copy)))
-    found = {row.doc_id: (row.n_shingles, row.component_id) for row in similar_texts.link_similar(table(spark, rows)).collect()}
-    assert found == all_components(rows)
+    found = {row.doc_id: (row.n_shingles, row.component_id) for row in similar_texts.link_similar(table(spark, rows), words_each, percent).collect()}
+    assert found == all_components(rows, words_each, percent)
 
 
 def test_toxicity_of_held_out_texts(spark):
