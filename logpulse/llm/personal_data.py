@@ -52,6 +52,15 @@ class Kind:
     context: str
 
 
+# Length of an international account number in each country that has them.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}+" for length, countries in IBAN_COUNTRIES.items())
+
 # Possessive repetition and a look at the character before keep long runs of
 # letters or digits linear without changing what is found.
 BASE_KINDS = (
@@ -65,7 +74,7 @@ BASE_KINDS = (
          lambda found: F.length(digits_of(found)).between(8, 15), 0.8, "phone|call|tel|fax|mobile"),
 )
 MORE_KINDS = (
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}",
+    Kind("iban", rf"(?<![A-Za-z0-9])(?:{_IBAN})(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}",
          mod_97, 0.9, "iban|account|konto|compte|cuenta"),
     Kind("secret", r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{16,64}+(?![A-Za-z0-9_-])", "[=:]",
          lambda found: found.rlike("[0-9].*[0-9].*[0-9]") & found.rlike("[A-Za-z]"), 0.2, r"(?:password|passwd|secret|token|api.?key)\s*[=:]\s*[\"']?$"),

@@ -51,6 +51,14 @@ def test_redaction(spark):
     assert result == {1: "write to [EMAIL] or [IBAN]", 2: "password=[SECRET] é", 3: None, 4: "GB82WEST12345698765433 stays"}
 
 
+def test_account_numbers_before_capitals_and_digits(spark):
+    # Account numbers of public format examples, in sentences invented for the test.
+    texts = ["DE89 3704 0044 0532 0130 00 Please pay", "DE89370400440532013000 BIC COBADEFF", "GB82WEST12345698765432 Thanks",
+             "DE89370400440532013000 12 GB82 WEST 1234 5698 7654 32 A", "DE89370400440532013001 BIC"]
+    result = {row.doc_id: row.text for row in personal_data.redact(table(spark, enumerate(texts))).collect()}
+    assert result == {0: "[IBAN] Please pay", 1: "[IBAN] BIC COBADEFF", 2: "[IBAN] Thanks", 3: "[IBAN] 12 [IBAN] A", 4: texts[4]}
+
+
 def test_license_phrases(spark):
     pick = random.Random(4)
     words = "GNU general public License apache cc By mit x K İ é , . cc license".split()
