@@ -46,15 +46,23 @@ def turn_windows(turns: DataFrame, window_tokens: int, history_tokens: int) -> D
     rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", F.coalesce("role", F.lit("")).alias("role"), text_or_empty().alias("text"))
     in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     rows = rows.withColumn("at", F.row_number().over(in_order)).withColumn("opening", (F.col("at") == 1) & (F.col("role") == "system"))
-    tokens = F.when(F.col("opening"), 0).otherwise(estimated_tokens(F.col("text")))
-    by_place = Window.partitionBy("conv_id").orderBy("at")
-    rows = rows.withColumn("tokens", tokens).withColumn("before", F.sum("tokens").over(by_place) - F.col("tokens"))
-    # Turns that begin in one step of half the room share a window, so that the last one fits too.
-    step = F.floor(F.col("before") / ((window_tokens - history_tokens) // 2))
-    rows = rows.withColumn("step", step).withColumn("window", F.dense_rank().over(Window.partitionBy("conv_id").orderBy("step")) - 1)
-    whole, shown = Window.partitionBy("conv_id"), Window.partitionBy("conv_id", "window")
-    rows = rows.withColumn("last", F.max("window").over(whole)).withColumn("until", F.max(F.col("before") + F.col("tokens")).over(shown))
-    repeated = (F.col("window") < F.col("last")) & (F.col("until") - F.col("before") <= history_tokens)
+    whole, turns_of = Window.partitionBy("conv_id"), Window.partitionBy("conv_id", "opening")
+    by_place = turns_of.orderBy("at")
+    rows = rows.withColumn("tokens", estimated_tokens(F.col("text")))
+    rows = rows.withColumn("left", window_tokens - F.max(F.when(F.col("opening"), F.col("tokens")).otherwise(0)).over(whole))
+    rows = rows.withColumn("room", F.col("left") - history_tokens).withColumn("half", F.greatest(F.floor(F.col("room") / 2), F.lit(1)))
+    rows = rows.withColumn("end", F.sum("tokens").over(by_place)).withColumn("before", F.col("end") - F.col("tokens"))
+    # Turns of up to half the room that end in one step of that length fit together.
+    # A longer turn begins a span of its own, and joins the one before if both fit.
+    rows = rows.withColumn("long", (F.col("tokens") > F.col("half")).cast("int")).withColumn("part", 2 * F.sum("long").over(by_place) - F.col("long"))
+    rows = rows.withColumn("step", F.floor((F.col("end") - 1) / F.col("half"))).withColumn("span", F.dense_rank().over(turns_of.orderBy("part", "step")))
+    rows = rows.withColumn("first", F.min("before").over(turns_of.orderBy("span").rangeBetween(-1, 0)))
+    joins = (F.col("long") == 1) & (F.col("first") < F.col("before")) & (F.col("end") - F.col("first") <= F.col("room"))
+    rows = rows.withColumn("joins", joins.cast("int")).withColumn("window", (F.col("span") - 1 - F.sum("joins").over(by_place)).cast("int"))
+    by_window = turns_of.orderBy("window")
+    rows = (rows.withColumn("last", F.max("window").over(whole)).withColumn("until", F.max("end").over(by_window.rangeBetween(0, 0)))
+            .withColumn("next_until", F.max("end").over(by_window.rangeBetween(1, 1))))
+    repeated = (F.col("until") - F.col("before") <= history_tokens) & (F.col("next_until") - F.col("before") <= F.col("left"))
     windows = F.when(F.col("opening"), F.sequence(F.lit(0), "last")).when(repeated, F.array("window", F.col("window") + 1)).otherwise(F.array("window"))
     return (rows.select("conv_id", "at", "role", "text", F.col("window").alias("home"), F.explode(windows).alias("window"))
             .select("conv_id", "window", "at", (F.col("window") == F.col("home")).alias("fresh"), "role", "text"))
@@ -65,8 +73,9 @@ def format_conversations(turns: DataFrame, window_tokens: int = WINDOW_TOKENS, h
 
     ``repeated`` says how many turns at the beginning were shown before, and
     ``targets`` holds start and length, in code points, of the texts under the
-    loss.  New turns take at most ``window_tokens`` less the history, unless
-    one alone is longer than half of that.  A null text or role counts as
+    loss.  A window's turns, with the system turn and the repeated ones, take at
+    most ``window_tokens``, unless a single new turn and the system turn are
+    longer.  A null text or role counts as
     empty; equal turn numbers follow in order of role and text; repeated rows
     are turns of their own.
     """

@@ -104,6 +104,25 @@ def test_every_answer_counts_once(spark):
     assert len(windows) > 3 and loss == "".join(text for _, turn, _, text in rows if turn % 2)
 
 
+def test_windows_keep_their_budget(spark):
+    pick = random.Random(10)
+    # Invented turns: a word counts as one token, a turn as four more.
+    sizes = {0: [890, 1500], 1: [300, 1000, 200], 2: [1900, 100, 2100, 100]}
+    sizes |= {c: [pick.choice([5, 60, 400, 900, 1500, 2500]) + pick.randint(0, 90) for _ in range(pick.randint(1, 25))] for c in range(3, 60)}
+    system = {c: pick.choice([10, 300, 1200, 2000]) if c % 2 and c > 2 else 0 for c in sizes}
+    rows = [(c, i, "user", "word " * (size - 4)) for c, many in sizes.items() for i, size in enumerate(many, 1)]
+    rows += [(c, 0, "system", "word " * (size - 4)) for c, size in system.items() if size]
+    frame = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    shown = defaultdict(list)
+    for row in chats.turn_windows(frame, 2048, 256).collect():
+        shown[row.conv_id, row.window].append((row.at, row.role, row.fresh, row.text.count("word") + 4))
+    for (c, _), turns in shown.items():
+        said = [turn for turn in turns if turn[1] == "user"]
+        assert said and (sum(turn[3] for turn in turns) <= 2048 or len(said) == 1 and said[0][3] > 2048 - system[c]), (c, turns)
+    # A long answer stays with the question before it.
+    assert [turn[3] for turn in sorted(shown[1, 0])] == [300, 1000] and (0, 2) not in shown
+
+
 @pytest.mark.parametrize("blocks", [1, 7])
 def test_fingerprints_of_edits(spark, blocks):
     pick = random.Random(6)
