@@ -76,7 +76,7 @@ BASE_KINDS = (
 MORE_KINDS = (
     Kind("iban", rf"(?<![A-Za-z0-9])(?:{_IBAN})(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}",
          mod_97, 0.9, "iban|account|konto|compte|cuenta"),
-    Kind("secret", r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{16,64}+(?![A-Za-z0-9_-])", "[=:]",
+    Kind("secret", r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{16,}+(?![A-Za-z0-9_-])", "[=:]",
          lambda found: found.rlike("[0-9].*[0-9].*[0-9]") & found.rlike("[A-Za-z]"), 0.2, r"(?:password|passwd|secret|token|api.?key)\s*[=:]\s*[\"']?$"),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "[0-9]-[0-9]",
          lambda found: ~found.rlike("^(?:000|666|9)|-00-|-0000$"), 0.3, "ssn|social security"),

@@ -59,6 +59,13 @@ def test_account_numbers_before_capitals_and_digits(spark):
     assert result == {0: "[IBAN] Please pay", 1: "[IBAN] BIC COBADEFF", 2: "[IBAN] Thanks", 3: "[IBAN] 12 [IBAN] A", 4: texts[4]}
 
 
+def test_long_secrets(spark):
+    # Keys invented for the test.
+    rows = [(1, "token=github_pat_" + "a1B2c3D" * 12 + " end"), (2, "api_key: " + "x9" * 50_000), (3, "token=" + "a1b2" * 10)]
+    result = {row.doc_id: row.text for row in personal_data.redact(table(spark, rows)).collect()}
+    assert result == {1: "token=[SECRET] end", 2: "api_key: [SECRET]", 3: "token=[SECRET]"}
+
+
 def test_license_phrases(spark):
     pick = random.Random(4)
     words = "GNU general public License apache cc By mit x K İ é , . cc license".split()
