@@ -2,8 +2,8 @@
 
 Words written with digits and signs for letters, with letters repeated or set
 apart, are restored first: a Viterbi search over the letters that each sign
-may stand for picks the likeliest word under a character model, counted over
-all texts.  A logistic model over words and their beginnings then scores the
+may stand for, and the places where a word may end, picks the likeliest words
+under a character model, counted over all texts.  A logistic model over words and their beginnings then scores the
 restored text.
 """
 
@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,59 +31,84 @@ LETTERS = "abcdefghijklmnopqrstuvwxyzßàâäçèéêëíîïñóôöùúûüœ"
 # Signs and the letters that they are written for.
 DISGUISES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e"}
 DISGUISE_COST, REPEAT_COST = 1.0, 2.0
+RARE = 4  # times a context must be seen to count as much as the shorter one
 
 _EDGE = 0  # anything between words
 _INDEX = {letter: i for i, letter in enumerate(LETTERS, 1)}
 _SIZE = len(LETTERS) + 1
-_SET_APART = re.compile(r"(?<!\w)(?:[^\W_][ .*_-]){3,}[^\W_](?!\w)")
+_SIGN = r"(?:[^\W_]|[@$!|+(€])"
+_SET_APART = re.compile(rf"(?<![\w@$|+€])(?:{_SIGN}[ .*_-]){{3,}}{_SIGN}(?!\w)")
 _WORD = re.compile(r"[^\W\d_]+")
-_ODD_WORD = re.compile(r"(?=.*[^\W\d_].*[^\W\d_])(?=.*(?:[0-9@$!|+(€]\w|(.)\1\1)).{4,24}\Z", re.DOTALL)
+_PART = re.compile(r"(?:[^\W_]|[@$!|+(€])+")
+_TWO_LETTERS = re.compile(r"[^\W\d_][\W\d_]*[^\W\d_]")
+_ODD = re.compile(r"(?=.*(?:[0-9@$!|+(€]\w|(.)\1\1)).{4,24}\Z", re.DOTALL)
 
 
-def letter_pairs(documents: DataFrame, text: str = "text") -> np.ndarray:
-    """Logarithms of how likely each letter follows another, counted over all texts."""
+def letter_model(documents: DataFrame, text: str = "text") -> np.ndarray:
+    """Logarithms of how likely each letter follows three others, counted over all texts.
+
+    The end of a word counts as a letter.  Rare contexts lean on shorter ones.
+    """
 
     def count(batches):
         table = np.zeros(0x250, np.int64)
         for letter, i in _INDEX.items():
             table[[ord(letter), ord(letter.upper()) if len(letter.upper()) == 1 else ord(letter)]] = i
-        total = np.zeros(_SIZE * _SIZE, np.int64)
+        total = np.zeros(_SIZE**4, np.int64)
+        found, held = [], 0
         for batch in batches:
             for value in batch.column(0).to_pylist():
                 points = np.frombuffer((value or "").encode("utf-32-le"), np.uint32)
-                held = table[np.minimum(points, len(table) - 1)]
-                total += np.bincount(np.append(_EDGE, held) * _SIZE + np.append(held, _EDGE), minlength=_SIZE * _SIZE)
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(total)], ["pair", "n"])
-
-    counts = documents.select(text).mapInArrow(count, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect()
-    table = np.ones(_SIZE * _SIZE)
-    for row in counts:
-        table[row["pair"]] += row["n"]
-    table = table.reshape(_SIZE, _SIZE)
-    return np.log(table / table.sum(axis=1, keepdims=True))
-
-
-def restore_word(written: str, pairs: list[list[float]]) -> str:
-    """The likeliest word behind ``written``.
-
-    Each sign is a letter of its own or repeats the one before; signs that
-    stand for no letter are skipped.
+                letters = np.concatenate(([_EDGE], table[np.minimum(points, len(table) - 1)], [_EDGE]))
+                letters = letters[np.append(True, (letters[1:] != _EDGE) | (letters[:-1] != _EDGE))]
+                pairs = letters[:-1] * _SIZE + letters[1:]
+                found.append(pairs[:-2] * _SIZE**2 + pairs[2:])
+                held += len(letters)
+                if held > 2_000_000:
+                    total += np.bincount(np.concatenate(found), minlength=len(total))
+                    found, held = [], 0
+        if found:
+            total += np.bincount(np.concatenate(found), minlength=len(total))
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(total[seen])], ["letters", "n"])
+
+    counts = documents.select(text).mapInArrow(count, "letters int, n long").groupBy("letters").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(_SIZE**4, np.float32)
+    table[counts["letters"].to_numpy()] = counts["n"].to_numpy()
+    table = table.reshape((_SIZE,) * 4)
+    likely = np.float32(1 / _SIZE)
+    for before in (3, 2, 1, 0):
+        seen = table.sum(axis=tuple(range(before))) if before else table
+        likely = (seen + RARE * likely) / (seen.sum(axis=-1, keepdims=True) + RARE)
+    return np.log(likely).ravel()
+
+
+def restore_words(written: str, model: memoryview) -> list[str]:
+    """The likeliest words behind ``written``.
+
+    Each sign is a letter of its own or repeats the one before; at signs that
+    stand for no letter, a word may end or go on.
     """
-    best = {_EDGE: (0.0, "")}
+    best: dict[int, tuple[float, tuple | None]] = {_EDGE: (0.0, None)}  # by the last three letters
     for sign in written.lower():
         options = sign if sign in _INDEX else DISGUISES.get(sign, "")
-        if not options:
-            continue
+        after = {} if options else dict(best)
         cost = 0.0 if sign in _INDEX else DISGUISE_COST
-        after: dict[int, tuple[float, str]] = {}
-        for letter in options:
-            to = _INDEX[letter]
-            paths = [(score + pairs[last][to] - cost, word + letter) for last, (score, word) in best.items()]
-            if to in best:
-                paths.append((best[to][0] - REPEAT_COST - cost, best[to][1]))
-            after[to] = max(paths)
+        for last, (score, path) in best.items():
+            steps = [(last % _SIZE**2 * _SIZE + _INDEX[x], score + model[last * _SIZE + _INDEX[x]] - cost, (path, x)) for x in options]
+            steps += [(last, score - REPEAT_COST - cost, path) for x in options if last % _SIZE == _INDEX[x]]
+            if not options and last % _SIZE != _EDGE:
+                steps.append((last % _SIZE**2 * _SIZE + _EDGE, score + model[last * _SIZE + _EDGE], (path, " ")))
+            for to, total, longer in steps:
+                if to not in after or after[to][0] < total:
+                    after[to] = total, longer
         best = after
-    return max((score + pairs[last][_EDGE], word) for last, (score, word) in best.items())[1]
+    _, path = max(((score + (model[last * _SIZE + _EDGE] if last % _SIZE else 0.0), path) for last, (score, path) in best.items()), key=lambda x: x[0])
+    letters = []
+    while path:
+        path, letter = path
+        letters.append(letter)
+    return "".join(reversed(letters)).split()
 
 
 def word_features(word: str) -> list[int]:
@@ -90,13 +116,19 @@ def word_features(word: str) -> list[int]:
     return [xxhash.xxh32_intdigest(word + " "), *(xxhash.xxh32_intdigest(word[:n]) for n in range(4, min(len(word), 7) + 1))]
 
 
-def features_by_token(pairs: list[list[float]], known=None) -> Memo:
-    """The features of a token, with those of its restored form; only ``known`` ones if given."""
+def features_by_token(model: np.ndarray, known=None) -> Memo:
+    """The features of a token or of letters set apart, with those of the restored words; only ``known`` ones if given."""
+    table = memoryview(model)
 
     def of(token: str) -> tuple[int, ...]:
-        words = _WORD.findall(token.lower())
-        if _ODD_WORD.match(token):
-            words.append(restore_word(token, pairs))
+        lower = token.lower()
+        words = _WORD.findall(lower)
+        apart = _SET_APART.search(lower)
+        if len(token) > 3 and (apart or _ODD.match(lower)) and _TWO_LETTERS.search(lower):
+            words += restore_words(lower, table)
+            parts = _PART.findall(lower)
+            if apart:
+                words += restore_words("".join(parts), table)
         found = {feature for word in words if len(word) > 2 for feature in word_features(word)}
         return tuple(found if known is None else found & known)
 
@@ -105,22 +137,21 @@ def features_by_token(pairs: list[list[float]], known=None) -> Memo:
 
 def text_features(text: str, by_token: Memo) -> set[int]:
     tokens = set(text.split())
-    tokens.update(re.sub(r"\W|_", "", found) for found in _SET_APART.findall(text))
+    tokens.update(_SET_APART.findall(text))
     found: set[int] = set()
     found.update(*filter(None, map(by_token.__getitem__, tokens)))
     return found
 
 
-def labelled_features(documents: DataFrame, labels: DataFrame, pairs: np.ndarray, most: int) -> DataFrame:
+def labelled_features(documents: DataFrame, labels: DataFrame, model: Broadcast, most: int) -> DataFrame:
     """``toxic, features`` of at most about ``most`` labelled texts, chosen by a hash of their ids."""
     known = labels.where("toxic is not null and doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "toxic").dropDuplicates(["doc_id"])
     part = min(1.0, most / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(part * 1_000_000))
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int"))
-    table = pairs.tolist()
 
     def make():
-        by_token = features_by_token(table)
+        by_token = features_by_token(model.value)
         return lambda text, toxic: [(toxic, list(text_features(text or "", by_token)))]
 
     return flat_map_with(rows, make, "toxic int, features array<long>", 200)
@@ -176,15 +207,15 @@ def toxicity_scorer(documents: DataFrame, labels: DataFrame, sample: int = SAMPL
     texts; the classifier sees at most about ``sample`` labelled ones.  A null
     text counts as empty, and without labels every text scores about 0.
     """
-    pairs = letter_pairs(documents)
-    texts = Workspace(documents.sparkSession).keep(labelled_features(documents, labels, pairs, sample))
+    model = documents.sparkSession.sparkContext.broadcast(letter_model(documents))
+    texts = Workspace(documents.sparkSession).keep(labelled_features(documents, labels, model, sample))
     bias, weights = fit(*telling_features(texts))
-    shared = documents.sparkSession.sparkContext.broadcast((pairs.tolist(), bias, weights))
+    shared = documents.sparkSession.sparkContext.broadcast((bias, weights))
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table, start, weight = shared.value
-        by_token = features_by_token(table, weight.keys())
+        start, weight = shared.value
+        by_token = features_by_token(model.value, weight.keys())
         for texts in batches:
             margins = [start + sum(map(weight.__getitem__, text_features(text or "", by_token))) for text in texts]
             yield pd.Series(1 / (1 + np.exp(-np.clip(margins, -30, 30))))
