@@ -41,7 +41,8 @@ _SET_APART = re.compile(rf"(?<![\w@$|+€])(?:{_SIGN}[ .*_-]){{3,}}{_SIGN}(?!\w)
 _WORD = re.compile(r"[^\W\d_]+")
 _PART = re.compile(r"(?:[^\W_]|[@$!|+(€])+")
 _TWO_LETTERS = re.compile(r"[^\W\d_][\W\d_]*[^\W\d_]")
-_ODD = re.compile(r"(?=.*(?:[0-9@$!|+(€]\w|(.)\1\1)).{4,24}\Z", re.DOTALL)
+_ODD = re.compile(r"[0-9@$!|+(€]\w|([^\W\d_])\1")
+_RUN = re.compile(r"(.)\1{2,}", re.DOTALL)
 
 
 def letter_model(documents: DataFrame, text: str = "text") -> np.ndarray:
@@ -90,7 +91,7 @@ def restore_words(written: str, model: memoryview) -> list[str]:
     stand for no letter, a word may end or go on.
     """
     best: dict[int, tuple[float, tuple | None]] = {_EDGE: (0.0, None)}  # by the last three letters
-    for sign in written.lower():
+    for sign in _RUN.sub(r"\1\1", written.lower()):
         options = sign if sign in _INDEX else DISGUISES.get(sign, "")
         after = {} if options else dict(best)
         cost = 0.0 if sign in _INDEX else DISGUISE_COST
@@ -124,11 +125,13 @@ def features_by_token(model: np.ndarray, known=None) -> Memo:
         lower = token.lower()
         words = _WORD.findall(lower)
         apart = _SET_APART.search(lower)
-        if len(token) > 3 and (apart or _ODD.match(lower)) and _TWO_LETTERS.search(lower):
+        if len(token) > 3 and (apart or _ODD.search(lower)) and _TWO_LETTERS.search(lower):
             words += restore_words(lower, table)
             parts = _PART.findall(lower)
             if apart:
                 words += restore_words("".join(parts), table)
+            elif len(parts) > 1:
+                words += (word for part in parts if _ODD.search(part) for word in restore_words(part, table))
         found = {feature for word in words if len(word) > 2 for feature in word_features(word)}
         return tuple(found if known is None else found & known)
 

@@ -200,13 +200,13 @@ def test_toxicity_of_held_out_texts(spark):
         assert (row.predicted == 1) == expected and 0 <= row.score <= 1, row
 
 
-def test_toxicity_of_spaced_disguises(spark):
+def test_toxicity_of_long_and_spaced_disguises(spark):
     pick = random.Random(11)
     plain = ["river", "mountain", "letter", "window", "garden", "thing", "a", "man", "you", "are", "astonishing", "street"]
     rows = [(i, " ".join(pick.choices(plain, k=30) + ([pick.choice(["idiot", "stupid", "moron"])] if i % 4 == 0 else []))) for i in range(800)]
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in rows], "doc_id long, toxic int")
     # Disguised insults and harmless texts like them, invented for the test.
-    toxic = ["you are a s t u p i d man", "you are a $ t u p 1 d man", "m.o.r.o.n", "1d.iot"]
+    toxic = ["st" + "u" * 22 + "pid", "id1ot,r1ver,m0r0n,w1ndow,g4rden", "iidiott", "you are a s t u p i d man", "you are a $ t u p 1 d man", "m.o.r.o.n", "1d.iot"]
     clean = ["a r i v e r man", "r1ver,w1ndow,g4rden,m0untain", "letter street", "| a | 1 | 2 | 3 |", "a" * 50_000, "a1" * 30_000]
     odd = [(1000 + i, text) for i, text in enumerate(toxic + clean)]
     found = {row.doc_id: row.predicted for row in toxicity.score_documents(table(spark, rows + odd), labels).collect()}
