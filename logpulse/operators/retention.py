@@ -12,11 +12,6 @@ from logpulse.operators.geo import attach_country
 NEW_USER_LOOKBACK_DAYS = 13
 
 
-def _day_span(start, end):
-    return F.when(start <= end, F.sequence(start, end, F.expr("interval 1 day"))).otherwise(
-        F.array().cast("array<date>"))
-
-
 def new_user_flags(counted: DataFrame, log_days: DataFrame,
                    lookback: int = NEW_USER_LOOKBACK_DAYS) -> DataFrame:
     """``day, ip, is_new`` for every address written on ``day`` in the files
@@ -28,30 +23,23 @@ def new_user_flags(counted: DataFrame, log_days: DataFrame,
 
     Work is on distinct (ip, file day, written day) triples, so a hot
     address contributes a few rows per day pair, however many hits it has.
-    A triple names its written day as a candidate and marks as seen the
-    report days whose window it falls in (at most ``lookback`` of them);
-    one grouping per (ip, day) then settles the set difference, with no join.
+    A triple names its written day as a candidate, and the span of report days
+    in whose window it counts as seen.  Passing over an address's candidates
+    and spans in order tells which candidates no span reaches, with no join.
     """
     triples = (counted.where(F.col("ts").isNotNull())
                .select("ip", F.col("day").alias("file_day"), F.to_date("ts").alias("d"))
                .where(F.col("d").between(F.date_sub("file_day", lookback), F.date_add("file_day", lookback)))
                .distinct())
-    # Each triple proposes its written day as a candidate (when its file lies
-    # in that day's window) and blocks the report days whose window it falls
-    # in as an earlier sighting; one grouping settles both.
-    is_candidate = F.col("file_day").between(F.date_sub("d", lookback), F.col("d"))
+    candidate = F.when(F.col("file_day") <= F.col("d"), F.struct(F.col("d").alias("day"), F.lit(None).cast("date").alias("seen_until")))
     start = F.greatest(F.col("file_day"), F.date_add("d", 1))
-    end = F.least(F.date_add("file_day", lookback), F.date_add("d", lookback))
-    marks = F.concat(
-        F.when(is_candidate, F.array(F.struct(F.col("d").alias("day"), F.lit(1).alias("cand"), F.lit(0).alias("seen"))))
-        .otherwise(F.array().cast("array<struct<day:date,cand:int,seen:int>>")),
-        F.transform(_day_span(start, end), lambda x: F.struct(x.alias("day"), F.lit(0).alias("cand"),
-                                                               F.lit(1).alias("seen"))))
-    per_ip_day = (triples.select("ip", F.explode(marks).alias("m"))
-                  .groupBy("ip", F.col("m.day").alias("day"))
-                  .agg(F.max("m.cand").alias("cand"), F.max("m.seen").alias("seen")))
-    flagged = per_ip_day.where(F.col("cand") == 1).join(F.broadcast(log_days.select("day")), "day")
-    return flagged.select("day", "ip", (F.col("seen") == 0).alias("is_new"))
+    end = F.date_add(F.least("file_day", "d"), lookback)
+    span = F.when(start <= end, F.struct(start.alias("day"), end.alias("seen_until")))
+    marks = triples.select("ip", F.explode(F.array_compact(F.array(candidate, span))).alias("m")).select("ip", "m.*")
+    reached = F.max("seen_until").over(Window.partitionBy("ip").orderBy("day"))
+    flagged = marks.withColumn("reached", reached).where("seen_until is null").dropDuplicates(["ip", "day"])
+    flagged = flagged.join(F.broadcast(log_days.select("day")), "day")
+    return flagged.select("day", "ip", F.coalesce(F.col("reached") < F.col("day"), F.lit(True)).alias("is_new"))
 
 
 def new_users(flags: DataFrame) -> DataFrame:
@@ -96,3 +84,45 @@ def profile_liked_three_days(streaks: DataFrame) -> DataFrame:
 
 def profiles_liked_three_days_list(streaks: DataFrame) -> DataFrame:
     return streaks.where("streak").select("day", "profile")
+
+
+WINDOWS = {"daily_users": 1, "weekly_users": 7, "monthly_users": 30}
+
+
+def active_users(counted: DataFrame) -> DataFrame:
+    """Distinct addresses over the 1, 7 and 30 days ending on each day, and the daily share of the monthly.
+
+    An address counts from each active day on for the window's length.  Where
+    such spans touch they are one: only its first day adds a user and only the
+    day after its last takes one away, so a daily visitor gives two marks in
+    all.  Adding up the marks by day gives the figures.
+    """
+    days = counted.select("ip", "day").distinct()
+    order = Window.partitionBy("ip").orderBy("day")
+    near = days.select("ip", "day", F.datediff("day", F.lag("day").over(order)).alias("since"), F.datediff(F.lead("day").over(order), "day").alias("until"))
+    marks = F.array(*(
+        F.when(edge.isNull() | (edge > length), F.struct(F.date_add("day", shift * length).alias("day"), *(F.lit(step if name == of else 0).alias(of) for of in WINDOWS)))
+        for name, length in WINDOWS.items() for edge, shift, step in ((F.col("since"), 0, 1), (F.col("until"), 1, -1))))
+    changes = near.select(F.explode(F.array_compact(marks)).alias("m")).groupBy("m.day").agg(*(F.sum(f"m.{name}").alias(name) for name in WINDOWS))
+    span = days.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null")
+    spine = span.select(F.explode(F.sequence("first", "last", F.expr("interval 1 day"))).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)  # one row a day
+    out = spine.join(changes, "day", "left").select("day", *(F.coalesce(F.sum(name).over(so_far), F.lit(0)).cast("bigint").alias(name) for name in WINDOWS))
+    return out.withColumn("stickiness", F.try_divide("daily_users", "monthly_users"))
+
+
+def retention_cohorts(new: DataFrame, counted: DataFrame, last_day) -> DataFrame:
+    """How many of each day's new users are active on it and on every later day up to ``last_day``.
+
+    ``new`` holds ``day, ip``.  Each address is brought down to one row with its
+    active dates and the days it was new on, from which its returns are read.
+    """
+    active = counted.where(F.col("ts").isNotNull()).select("ip", F.to_date("ts").alias("active")).distinct()
+    both = active.select("ip", "active", F.lit(None).cast("date").alias("cohort")).union(new.select("ip", F.lit(None).cast("date"), "day"))
+    per_ip = both.groupBy("ip").agg(F.collect_set("active").alias("active"), F.collect_set("cohort").alias("cohorts")).where(F.size("cohorts") > 0)
+    seen = per_ip.select("active", F.explode("cohorts").alias("cohort")).select("cohort", F.explode("active").alias("active"))
+    returns = seen.where(F.col("active").between(F.col("cohort"), F.lit(last_day))).groupBy("cohort", F.datediff("active", "cohort").alias("days_after")).agg(F.count(F.lit(1)).alias("users"))
+    sizes = new.groupBy(F.col("day").alias("cohort")).agg(F.count(F.lit(1)).alias("cohort_size"))
+    spine = sizes.select("cohort", "cohort_size", F.explode(F.sequence(F.lit(0), F.datediff(F.lit(last_day), "cohort"))).alias("days_after"))
+    out = spine.join(returns, ["cohort", "days_after"], "left").withColumn("users", F.coalesce("users", F.lit(0)))
+    return out.select("cohort", "days_after", "cohort_size", "users", (F.col("users") / F.col("cohort_size")).alias("share"))

@@ -3,49 +3,56 @@ with no gap above 30 minutes, and the metrics built on them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logpulse.functions.columns import epoch_seconds
+from logpulse.functions.columns import epoch_seconds, profile_id
+from logpulse.operators.filters import PAGE_LIKE_MARKER
 from logpulse.operators.geo import attach_country
 
 SESSION_GAP_SECONDS = 1800
 
 
-def sessionize(hits: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def sessionize(hits: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, flags: dict[str, Column] | None = None) -> DataFrame:
     """One row per session: ``day, ip, start, end, duration, hits, referer``.
 
     A session starts at an address's first hit of the file day and at every
     hit more than ``gap_seconds`` after the previous one.  The entry referer
     is the greatest referer (by code point) among the hits of the first
-    second.
+    second.  ``flags`` adds a column for each condition: whether some hit of
+    the session meets it.
 
     Hits are first combined per (day, ip, second): this bounds every
     address's group by the number of distinct seconds it was seen, so a
     gateway address that makes a large share of all traffic is reduced
     map-side before the ordered pass.
     """
+    flags = flags or {}
     per_second = hits.groupBy("day", "ip", "ts").agg(
-        F.count(F.lit(1)).alias("n"), F.max("referer").alias("referer"))
-    return sessionize_seconds(per_second, gap_seconds)
+        F.count(F.lit(1)).alias("n"), F.max("referer").alias("referer"),
+        *(F.bool_or(condition).alias(name) for name, condition in flags.items()))
+    return sessionize_seconds(per_second, gap_seconds, list(flags))
 
 
-def sessionize_seconds(per_second: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Sessions from hits already combined per (day, ip, ts) into ``n`` hits
-    and the greatest ``referer`` of that second."""
+def in_sessions(per_second: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Number each address's sessions of a day: ``session`` of every (day, ip, ts) row."""
     order = Window.partitionBy("day", "ip").orderBy("ts")
     prev = F.lag("ts").over(order)
-    starts = per_second.withColumn(
-        "_new", F.when(prev.isNull() | (epoch_seconds(F.col("ts")) - epoch_seconds(prev) > gap_seconds), 1)
-        .otherwise(0))
-    numbered = starts.withColumn("_sid", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    sessions = numbered.groupBy("day", "ip", "_sid").agg(
+    new = prev.isNull() | (epoch_seconds(F.col("ts")) - epoch_seconds(prev) > gap_seconds)
+    return (per_second.withColumn("_new", new.cast("int"))
+            .withColumn("session", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))).drop("_new"))
+
+
+def sessionize_seconds(per_second: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, flags=()) -> DataFrame:
+    """Sessions from hits already combined per (day, ip, ts) into ``n`` hits,
+    the greatest ``referer`` of that second and its ``flags``."""
+    sessions = in_sessions(per_second, gap_seconds).groupBy("day", "ip", "session").agg(
         F.min("ts").alias("start"), F.max("ts").alias("end"), F.sum("n").alias("hits"),
-        F.min_by("referer", "ts").alias("referer"))
+        F.min_by("referer", "ts").alias("referer"), *(F.bool_or(name).alias(name) for name in flags))
     return sessions.select(
         "day", "ip", "start", "end",
         (epoch_seconds(F.col("end")) - epoch_seconds(F.col("start"))).cast("bigint").alias("duration"),
-        F.col("hits").cast("bigint").alias("hits"), "referer")
+        F.col("hits").cast("bigint").alias("hits"), "referer", *flags)
 
 
 def average_session_time(sessions: DataFrame) -> DataFrame:
@@ -66,3 +73,31 @@ def sessions_by_country(sessions: DataFrame, ranges: DataFrame) -> DataFrame:
     out = (attach_country(per_ip, ranges).groupBy("day", "country")
            .agg(F.sum("n").alias("sessions"), F.sum("secs").alias("total_seconds")))
     return out.withColumn("avg_seconds", F.col("total_seconds") / F.col("sessions"))
+
+
+def referer_domain(referer: Column) -> Column:
+    """The host of a URL in lower case, without user and port; ``-`` stays, anything else is NULL."""
+    authority = F.regexp_extract(referer, r"(?s)^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)
+    host = F.regexp_replace(F.regexp_replace(authority, r"(?s)^.*@", ""), r":[0-9]*\z", "")
+    lower = F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.when(referer == "-", "-").when(lower != "", lower)
+
+
+def referer_domains(sessions: DataFrame) -> DataFrame:
+    """Sessions per day and domain of the entry referer; referers without one form a NULL group."""
+    return (sessions.groupBy("day", referer_domain(F.col("referer")).alias("domain"))
+            .agg(F.count(F.lit(1)).alias("sessions")))
+
+
+def referer_conversion(hits: DataFrame) -> DataFrame:
+    """Per day and entry referer: sessions, and those that view a profile or like one.
+
+    What a session's hits do is carried through the pass that builds it, so
+    hits are never joined back to their sessions.
+    """
+    visits = sessionize(hits, flags={"views": profile_id(F.col("url"), "exact").isNotNull(),
+                                     "likes": F.col("url").contains(PAGE_LIKE_MARKER)})
+    out = visits.groupBy("day", "referer").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if("views").alias("viewing_sessions"),
+        F.count_if("likes").alias("liking_sessions"))
+    return out.withColumn("like_share", F.col("liking_sessions") / F.col("sessions"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpulse.functions.columns import pack_key, pack_values, profile_id
-from logpulse.operators import filters, geo, profiles, quality, rankings, retention, sessions, traffic
+from logpulse.operators import filters, geo, journeys, profiles, quality, rankings, retention, sessions, traffic
 from logpulse.sources import parse, sinks, tables
 
 LOOKBACK_NEW_USERS = 13
@@ -50,15 +50,35 @@ def _store(spark: SparkSession, data_dir: str, name: str) -> str:
     return sinks.store_root(spark, data_dir) + "/" + name
 
 
+# How many days before its own a metric also reads.
+LOOKBACKS = {"new_users": LOOKBACK_NEW_USERS, "metric_files": LOOKBACK_NEW_USERS, "profile_liked_three_days": LOOKBACK_LIKE_STREAK,
+             "profile_last_three_liked_users": LOOKBACK_LAST_VISITORS}
+
+
 def _stored(spark, data_dir, name, df, days) -> DataFrame:
-    """Write a per-day metric to the store; return its stored rows for ``days``."""
+    """Write a per-day metric to the store; return its stored rows for ``days``.
+
+    The days are noted as finished, with the version of the log they are from.
+    """
     path = _store(spark, data_dir, name)
+    versions = tables.day_versions(spark, data_dir, days, LOOKBACKS.get(name, 0))
     out = sinks.write_daily_metric(df, path, days).select(*df.columns)
     if name == "session_referers":
         _store_referer_objects(spark, data_dir, out, days)
+    sinks.mark_finished(spark, path, versions)
     return out
 
 
+def missing_days(spark: SparkSession, data_dir: str, names, days) -> list:
+    """Those of ``days`` of which some stored metric isn't finished, or is from another version of the log."""
+    missing = set()
+    for name in names:
+        finished = sinks.finished_days(spark, _store(spark, data_dir, name), days)
+        versions = tables.day_versions(spark, data_dir, days, LOOKBACKS.get(name, 0))
+        missing |= {day for day, version in versions.items() if finished.get(str(day)) != version}
+    return sorted(missing)
+
+
 def _store_referer_objects(spark, data_dir, referers: DataFrame, days) -> None:
     """Also keep each day's entry referers as one object, for readers that take a day whole."""
     pairs = F.array_sort(F.collect_list(F.struct("referer", "sessions")))
@@ -148,6 +168,9 @@ def parse_daily_log(spark: SparkSession, data_dir: str, days=None) -> DataFrame:
     return stored.select("day", "hour", "ip", "ts", "status", "url", "profile", "referer")
 
 
+COUNTED_LOG_SCHEMA = "ip string, ts timestamp_ntz, request string, day date"
+
+
 def counted_log(spark: SparkSession, data_dir: str, days=None) -> DataFrame:
     """Store the requests that the token grammar counts, by day, and return them.
 
@@ -157,7 +180,7 @@ def counted_log(spark: SparkSession, data_dir: str, days=None) -> DataFrame:
     rows = filters.counted_requests(lines).select("day", "ip", "ts", "request")
     path = _store(spark, data_dir, "counted_log")
     sinks.replace_days(rows, path, report)
-    return sinks.read_days(spark, path, report, schema="ip string, ts timestamp_ntz, request string, day date")
+    return sinks.read_days(spark, path, report, schema=COUNTED_LOG_SCHEMA)
 
 
 # ------------------------------------------------------------------ traffic
@@ -187,6 +210,16 @@ def likes_per_user_daily(spark: SparkSession, data_dir: str, days=None) -> DataF
     return _stored(spark, data_dir, "likes_per_user", traffic.likes_per_user(filters.successful_hits(lines)), report)
 
 
+def hot_addresses_daily(spark: SparkSession, data_dir: str, days=None, threshold: float | str = "0.01") -> DataFrame:
+    """Addresses that make more than ``threshold`` of a day's hits, such as shared gateways or crawlers."""
+    hits = filters.successful_hits(tables.log_lines(spark, data_dir, days)).select("day", "ip", "ts", "referer")
+    return traffic.hot_addresses(hits, threshold)
+
+
+def failing_pages_daily(spark: SparkSession, data_dir: str, days=None) -> DataFrame:
+    return traffic.failing_pages(parse.parse_log_strict(tables.log_lines(spark, data_dir, days)))
+
+
 # --------------------------------------------------------------------- geo
 
 def users_by_country_daily(spark: SparkSession, data_dir: str, days=None) -> DataFrame:
@@ -268,6 +301,20 @@ def sessions_by_country(spark: SparkSession, data_dir: str, days=None) -> DataFr
     return sessions.sessions_by_country(s, _ranges(spark, data_dir))
 
 
+def referer_domains_daily(spark: SparkSession, data_dir: str, days=None) -> DataFrame:
+    return sessions.referer_domains(sessionize(spark, data_dir, days))
+
+
+def referer_conversion_daily(spark: SparkSession, data_dir: str, days=None) -> DataFrame:
+    """Which entry referers bring visits that go on to view and like profiles."""
+    return sessions.referer_conversion(successful_hits(spark, data_dir, days))
+
+
+def next_profiles(spark: SparkSession, data_dir: str, days=None) -> DataFrame:
+    """For each profile, the ten that visitors most often view next in the same visit."""
+    return journeys.next_profiles(journeys.profile_steps(successful_hits(spark, data_dir, days)))
+
+
 # --------------------------------------------------------------- retention
 
 def _new_user_flags(spark, data_dir, days):
@@ -291,6 +338,22 @@ def new_users_by_country(spark: SparkSession, data_dir: str, days=None) -> DataF
     return _only(retention.new_users_by_country(flags, _ranges(spark, data_dir)), report)
 
 
+def active_users_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users of each day and of the 7 and 30 days ending on it, over the whole log."""
+    return retention.active_users(filters.counted_requests(tables.log_lines(spark, data_dir)))
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's new users come back on every later day.
+
+    The requests that count are stored first, as both steps read them.
+    """
+    days = tables.log_day_list(spark, data_dir)
+    counted = counted_log(spark, data_dir)
+    flags = retention.new_user_flags(counted, _days_frame(spark, days))
+    return retention.retention_cohorts(retention.new_users_list(flags), counted, days[-1])
+
+
 def _like_streaks(spark, data_dir, days):
     lines, report = _inputs(spark, data_dir, days, LOOKBACK_LIKE_STREAK)
     return retention.like_streaks(filters.counted_requests(lines)), report

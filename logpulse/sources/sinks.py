@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,9 +68,10 @@ def write_day_partitions(df: DataFrame, path: str, partition_by=("day",), fmt: s
      .partitionBy(*partition_by).format(fmt).save(path))
 
 
-def _partition_files(spark: SparkSession, path: str, partition_by) -> dict[str, frozenset[str]]:
-    """The data files of each partition folder below ``path``, by the folder's relative name."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path("/".join([path.rstrip("/"), *(f"{c}=*" for c in partition_by), "part-*"]))
+def _partition_files(spark: SparkSession, path: str, partition_by, days, metric: str = "*") -> dict[str, frozenset[str]]:
+    """The data files of each partition folder of ``days``, by the folder's relative name; no other folder is listed."""
+    wanted = {"day": "{" + ",".join(sorted({str(d) for d in days})) + "}", "metric": metric}
+    pattern = spark._jvm.org.apache.hadoop.fs.Path("/".join([path.rstrip("/"), *(f"{c}={wanted.get(c, '*')}" for c in partition_by), "part-*"]))
     found: dict[str, set[str]] = {}
     for status in pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []:
         *_, name = parts = status.getPath().toString().split("/")
@@ -77,26 +79,45 @@ def _partition_files(spark: SparkSession, path: str, partition_by) -> dict[str,
     return {folder: frozenset(names) for folder, names in found.items()}
 
 
-def replace_days(df: DataFrame, path: str, days, partition_by=("day",), fmt: str = "parquet", only: str = "") -> None:
+def replace_days(df: DataFrame, path: str, days, partition_by=("day",), fmt: str = "parquet", metric: str = "*") -> None:
     """Write ``df`` and leave exactly its rows in the partitions of ``days``.
 
     Partitions of those days that the run has no rows for, such as a day
     whose corrected log holds no hits, are overwritten with an empty table.
-    ``only`` limits this to folders that hold it in their name.
+    ``metric`` limits this to one metric's partitions.
     """
-    spark = df.sparkSession
-    before = _partition_files(spark, path, partition_by)
+    spark, days = df.sparkSession, list(days)
+    before = _partition_files(spark, path, partition_by, days, metric) if days else {}
     write_day_partitions(df, path, partition_by, fmt)
-    wanted = {f"day={d}" for d in days}
-    old = {f for f in before if wanted & set(f.split("/")) and only in f}
-    if not old:
+    if not before:
         return
-    after = _partition_files(spark, path, partition_by)
+    after = _partition_files(spark, path, partition_by, days, metric)
     nothing = spark.createDataFrame([], df.drop(*partition_by).schema).coalesce(1)
-    for folder in sorted(f for f in old if after.get(f) == before[f]):
+    for folder in sorted(f for f in before if after.get(f) == before[f]):
         nothing.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/{folder}")
 
 
+def mark_finished(spark: SparkSession, path: str, versions: dict) -> None:
+    """Note for each day the version of the input that the results under ``path`` are from.
+
+    A day that rightly has no rows is then known from one never computed.  The
+    note is an empty file, named by its time and version; the latest counts.
+    """
+    for day, version in versions.items():
+        note = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_finished/day={day}/{time.time_ns():020d}-{version}")
+        note.getFileSystem(spark._jsc.hadoopConfiguration()).create(note, True).close()
+
+
+def finished_days(spark: SparkSession, path: str, days) -> dict[str, str]:
+    """The latest input version noted for each of ``days`` by :func:`mark_finished`."""
+    if not days:
+        return {}
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_finished/day={{{','.join(map(str, days))}}}/*")
+    statuses = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    notes = sorted(status.getPath().toString().split("/")[-2:] for status in statuses)
+    return {day.removeprefix("day="): name.partition("-")[2] for day, name in notes}
+
+
 def read_days(spark: SparkSession, path: str, days=None, schema: str | None = None) -> DataFrame:
     """Read a stored day-partitioned table, optionally only some days."""
     reader = spark.read
@@ -137,7 +158,7 @@ def write_keyed_metric(df: DataFrame, path: str, metric: str | None = None, days
     and ``days``, those without rows are emptied.
     """
     ordered = df.repartitionByRange("metric", "day", "row_key").sortWithinPartitions("metric", "day", "row_key")
-    replace_days(ordered, path, days, ("metric", "day"), only=f"metric={metric}/" if metric else "")
+    replace_days(ordered, path, days, ("metric", "day"), metric=metric or "*")
 
 
 def write_text_files(df: DataFrame, path: str, days=(), partition_by=("day", "metric"), value_col: str = "content") -> None:

@@ -187,6 +187,23 @@ def stream_profile_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("day", "page", "hit_counts", "user_counts")
 
 
+def stream_users_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users per country and day.
+
+    The stream's own state remembers which addresses a day has had, whatever
+    batch brought them.  A batch passes on only the new ones, so it adds to the
+    counts and reads nothing again.
+    """
+    ranges = daily._ranges(spark, data_dir)
+    new = filters.counted_requests(line_stream(spark, data_dir)).select("day", "ip").dropDuplicates(["day", "ip"])
+
+    def result(p):
+        return p.groupBy("day", "country").agg(F.sum("users").cast("bigint").alias("users"))
+    out = run_stream(spark, data_dir, "users_by_country", lambda b: geo.users_by_country(b, ranges), result,
+                     "country string, users bigint, day date", source=new)
+    return out.select("day", "country", "users")
+
+
 def stream_likes_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likes, users and likes per user per country; users are distinct over
     the whole day because the state keeps per-address partials."""
