@@ -19,6 +19,7 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from logpulse.llm import byte_pairs
 from logpulse.llm.shared import Workspace, flat_map_with, read_table, tokenizer_file
@@ -39,7 +40,8 @@ def word_encoder(content: bytes):
 
     Such a vocabulary joins a mark to each word's last byte before any other
     merge.  A line feed, which no word holds, stands for the mark here, so the
-    byte-level merger applies.
+    byte-level merger applies.  Words with characters that Unicode added late, or
+    not yet, go to the library, whose tables may know others than Python's.
     """
     vocabulary, special = byte_pairs.read_vocabulary(content)
     of = byte_pairs.visible_bytes()
@@ -49,7 +51,11 @@ def word_encoder(content: bytes):
         ranks[bytes(of[c] for c in word) + end] = token
     merge = byte_pairs.merger(ranks, r"[^\n]+\n")
 
+    library = lru_cache(lambda: Tokenizer.from_str(content.decode()))
+
     def encode(unit: str) -> bytes:
+        if not unit.isascii() and any(unicodedata.ucd_3_2_0.category(c) == "Cn" for c in unit):
+            return np.array(library().encode(unit, add_special_tokens=False).ids, "<u4").tobytes()
         ids: list[int] = []
         for part in byte_pairs.around(unit, special):
             if isinstance(part, int):

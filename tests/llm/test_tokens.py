@@ -55,6 +55,13 @@ def test_word_ids_equal_the_library(texts):
         assert np.frombuffer(encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_word_ids_of_characters_new_to_unicode():
+    content = tokenizer_file("word_bpe_49k.json")
+    library, encode = Tokenizer.from_str(content.decode()), packing.word_encoder(content)
+    for text in [*(f"A{chr(c)}b {chr(c)}" for c in (0x1C89, 0x558, 0x208F, 0x2FE0, 0xA7DC, 0x1E900, 0x1FAE9)), *map(chr, range(0x2000, 0x2E00))]:
+        assert np.frombuffer(encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, hex(ord(text[-1]))
+
+
 def test_packing_holds_every_piece_once(documents):
     content = tokenizer_file("word_bpe_49k.json")
     packed = packing.pack_documents(documents, content, capacity=64).toPandas().sort_values(["sequence_id", "offset"])
