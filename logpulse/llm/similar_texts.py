@@ -32,6 +32,7 @@ SHINGLE_WORDS = 4
 PERCENT = 85
 LEAST_IN_SEGMENT = 5  # shingles that a segment should hold on average
 LEAST_IN_MANY = 3  # the same where segments are many and spare ones make up for the empty
+DEALS = 16
 BLOCK_MEMBERS = 1024
 HOT_SHARE = 10_000  # at most so many sets are common enough to be named to every task
 
@@ -84,47 +85,60 @@ def bands(percent: int) -> list[int]:
     return starts
 
 
-@cache
-def allocation(band: int, percent: int) -> tuple[int, int, int]:
-    """Segments of a band that must match, those that may differ by one shingle, and spare ones.
+def most_apart(size: int, largest: int, percent: int) -> int:
+    """How many shingles a set of ``size`` may not share with one that it links to, of at most ``largest``."""
+    total = size + min(largest, size * 100 // percent)
+    return max(t - 2 * -(-percent * t // (100 + percent)) for t in (total, total - 1))
+
 
-    Together they outnumber the differences that the band's largest sets may
-    have.  Of the allocations whose segments aren't too small, the one with
-    the fewest signatures is taken.  Spare segments make up for empty ones.
+@cache
+def allocation(band: int, percent: int) -> tuple[int, int]:
+    """Segments of a band that must match, and those that may differ by one shingle.
+
+    A difference spoils one of the former, and it takes two to spoil one of the
+    latter, so together they withstand the differences that the band's
+    largest sets may have.  Of the allocations whose segments aren't too small, the
+    one with the fewest signatures is taken.  Spare segments make up for those too
+    small to tell anything.
     """
     start, end = bands(percent)[band : band + 2]
-    largest = end - 1
-    needed = 1 + max(most_different(largest, other, percent) for other in range(max(1, largest * percent // 100), largest + 1)) if largest < 5000 else 2 + int(2 * largest * (100 - percent) / (100 + percent))
+    needed = 1 + most_apart(end - 1, end - 1, percent)
     if needed == 1:
-        return 0, 0, 0  # only equal sets link
+        return 0, 0  # only equal sets link
     if start / needed >= LEAST_IN_MANY and needed > 8:
-        return needed, 0, 2 + int(2 * needed * exp(-start / needed))
+        return needed + 2 + int(2 * needed * exp(-start / needed)), 0
     options = [(needed - 2 * loose if needed > 2 * loose else 0, loose) for loose in range((needed + 1) // 2 + 1)]
     wide = [x for x in options if start / sum(x) >= LEAST_IN_SEGMENT] or options[-1:]
-    return *min(wide, key=lambda x: x[0] + x[1] * (1 + start / sum(x))), 0
+    return min(wide, key=lambda x: x[0] + x[1] * (1 + start / sum(x)))
 
 
 def band_signatures(shingles: np.ndarray, band: int, percent: int) -> list[np.ndarray]:
-    """The hashes of a set's segments in one band, and of loose segments less one shingle."""
-    strict, loose, spare = allocation(band, percent)
-    many, found = strict + loose + spare, []
+    """The hashes of a set's segments in one band, and of loose segments less one shingle.
+
+    Empty segments and those emptied by leaving out a shingle are alike in
+    unrelated sets, so they have no signature.  If the others don't withstand as
+    many differences as the set may have, the shingles are dealt out anew.  Of two
+    sets that link, both have the signatures of the first deal that suits one.
+    """
+    strict, loose = allocation(band, percent)
+    many, found = strict + loose, []
     if not many:
         return found
-    for seed in range(4):
-        spread = mixed(shingles + _FACTORS[seed + 2])
+    needed = 1 + most_apart(len(shingles), bands(percent)[band + 1] - 1, percent)
+    for deal in range(DEALS):
+        spread = mixed(shingles + np.uint64(int(_FACTORS[deal % 8]) * (2 * deal + 1) % 2**64))
         segment = (spread % np.uint64(many)).astype(np.int64)
         sums = np.zeros(many, np.uint64)
         np.add.at(sums, segment, spread)
-        name = mixed(np.arange(many, dtype=np.uint64) + np.uint64((band << 40) + (seed << 36)))
+        name = mixed(np.arange(many, dtype=np.uint64) + np.uint64((band << 40) + (deal << 32)))
         held = np.bincount(segment, minlength=many)
-        if loose:
-            without = segment >= strict
-            found += [mixed(sums + name), mixed(sums[segment[without]] - spread[without] + name[segment[without]])]
-            break
         found.append(mixed(sums + name)[held > 0])
-        if (held == 0).sum() <= spare:
+        if loose:
+            without = (segment >= strict) & (held[segment] > 1)
+            found.append(mixed(sums[segment[without]] - spread[without] + name[segment[without]]))
+        if np.count_nonzero(held[:strict]) + 2 * np.count_nonzero(held[strict:] > 1) >= needed:
             break
-    else:  # too many empty segments under every seed, which sets that link to this one share
+    else:  # no deal suits this set, nor perhaps those that link to it
         found.append(mixed(np.array([band], np.uint64)))
     return found
 
@@ -149,7 +163,7 @@ def parity(shingles: np.ndarray) -> bytes:
     The bits in which two of them differ are never more than the shingles in
     which the sets do.
     """
-    bits = 1 << max(8, (2 * len(shingles)).bit_length())
+    bits = 1 << max(9, (4 * len(shingles)).bit_length())
     odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
@@ -160,18 +174,18 @@ def folded(held: bytes, size: int) -> np.ndarray:
 
 
 def shingle_sets(documents: DataFrame, words_each: int) -> DataFrame:
-    """``doc_id, n_shingles, member, odd``: ``member`` names the set, ``odd`` is its parity."""
+    """``doc_id, n_shingles, member, odd, packed``: ``member`` names the set, ``odd`` is its parity, ``packed`` the text."""
 
     def make():
-        hashes = shingle_hasher(words_each)
+        hashes, pack = shingle_hasher(words_each), zstandard.ZstdCompressor(level=3).compress
 
         def row(doc_id, text):
             found = hashes(text or "")
-            return doc_id, len(found), xxhash.xxh64_intdigest(found.tobytes()) >> 1, parity(found)
+            return doc_id, len(found), xxhash.xxh64_intdigest(found.tobytes()) >> 1, parity(found), pack((text or "").encode())
 
         return row
 
-    return map_rows_with(documents.select(F.col("doc_id").cast("long"), "text"), make, "doc_id long, n_shingles long, member long, odd binary")
+    return map_rows_with(documents.select(F.col("doc_id").cast("long"), "text"), make, "doc_id long, n_shingles long, member long, odd binary, packed binary")
 
 
 def set_signatures(documents: DataFrame, common: dict[int, int], words_each: int, percent: int) -> DataFrame:
@@ -248,8 +262,8 @@ def first_pairs(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def cross_pairs(buckets: DataFrame, sets: DataFrame, components: DataFrame, few: int, percent: int) -> DataFrame:
     """Pairs ``a, b`` of one bucket but different components that can link.
 
-    For two components in a bucket, the ``few`` pairs with the least
-    differences are given; ``more`` says if there were others.
+    For each component in a bucket, the ``few`` pairs that differ least are
+    given; ``more`` says if there were others.
     """
     named = buckets.join(components, F.col("member") == F.col("node"), "left").select("signature", "member", F.coalesce("component", "member").alias("component"))
     mixed_up = named.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")).where("low < high")
@@ -264,18 +278,20 @@ def cross_pairs(buckets: DataFrame, sets: DataFrame, components: DataFrame, few:
         size = min(len(row[7]) for row in group)
         bits = np.stack([folded(row[7], size) for row in group])
         sizes, component = np.array([row[6] for row in group]), np.array([row[5] for row in group])
-        best: dict[tuple, list] = {}
+        found = []
         for i in range(1, len(group)):
             total = sizes[:i] + sizes[i]
             needed = -(-percent * total // (100 + percent))
             apart = np.bitwise_count(bits[:i] ^ bits[i]).sum(axis=1)
-            fits = (component[:i] != component[i]) & (needed <= np.minimum(sizes[:i], sizes[i])) & (apart <= total - 2 * needed)
-            for j in np.flatnonzero(fits):
-                a, b = sorted((group[i][4], group[j][4]))
-                best.setdefault(tuple(sorted((component[i], component[j]))), []).append((int(apart[j]), a, b))
-        for found in best.values():
-            found.sort()
-            yield from ((a, b, len(found) > few) for _, a, b in found[:few])
+            other = np.flatnonzero((component[:i] != component[i]) & (needed <= np.minimum(sizes[:i], sizes[i])) & (apart <= total - 2 * needed))
+            found.append((apart[other], other, np.full(len(other), i)))
+        apart, one, other = map(np.concatenate, zip(*found, strict=True))
+        ends = np.concatenate([component[one], component[other]])
+        order = np.lexsort((np.tile(apart, 2), ends))
+        starts = np.searchsorted(ends[order], ends[order])
+        chosen = np.unique(order[np.arange(len(order)) - starts < few] % max(1, len(apart)))
+        for i in chosen:
+            yield *sorted((group[one[i]][4], group[other[i]][4])), len(chosen) < len(apart)
 
     def walk(batches):
         group, key, out = [], None, []
@@ -320,13 +336,13 @@ def link_similar(documents: DataFrame, words_each: int = SHINGLE_WORDS, percent:
     members = set_signatures(documents, common, words_each, percent)
     buckets = work.keep(members.withColumns({"low": F.min("member").over(every), "high": F.max("member").over(every)})
                         .where("low < high").select("signature", "member").distinct())
-    wanted = buckets.select("member").distinct().join(sets, "member").select("member", "doc_id")
-    pack = lambda: lambda member, text, c=zstandard.ZstdCompressor(level=3): (member, c.compress((text or "").encode()))
-    held = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id").select("member", "text")
-    packed = work.keep(map_rows_with(held, pack, "member long, packed binary").dropDuplicates(["member"]))
+    # Of equal sets, the text of one document is compared.
+    wanted = buckets.select("member").distinct().join(sets, "member").select(F.col("member").alias("wanted"), F.col("doc_id").alias("of"))
+    held = texts.join(wanted, (F.col("member") == F.col("wanted")) & F.col("doc_id").eqNullSafe(F.col("of"))).select("member", "packed")
+    packed = work.keep(held.dropDuplicates(["member"]))
 
     links = work.keep(verified(first_pairs(buckets, sets, percent), packed, words_each, percent))
-    components, few = work.keep(connected_components(links)), 4
+    components, few = work.keep(connected_components(links)), 1
     while True:
         pairs = work.keep(cross_pairs(buckets, sets, components, few, percent))
         new = work.keep(verified(pairs.select("a", "b"), packed, words_each, percent))
@@ -335,7 +351,8 @@ def link_similar(documents: DataFrame, words_each: int = SHINGLE_WORDS, percent:
             components = work.keep(connected_components(links))
         elif pairs.where("more").isEmpty():
             break
-        few *= 4
+        else:
+            few *= 4
 
     grouped = texts.join(components, F.col("member") == F.col("node"), "left").withColumn("group", F.coalesce("component", "member"))
     # Copies are counted together first, so a hot group is small before it is joined.
