@@ -163,7 +163,7 @@ def parity(shingles: np.ndarray) -> bytes:
     The bits in which two of them differ are never more than the shingles in
     which the sets do.
     """
-    bits = 1 << max(9, (4 * len(shingles)).bit_length())
+    bits = 1 << max(8, (2 * len(shingles)).bit_length())
     odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
@@ -259,11 +259,11 @@ def first_pairs(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return flat_map_with(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b"), make, "a long, b long")
 
 
-def cross_pairs(buckets: DataFrame, sets: DataFrame, components: DataFrame, few: int, percent: int) -> DataFrame:
+def cross_pairs(buckets: DataFrame, sets: DataFrame, components: DataFrame, skip: int, few: int, percent: int) -> DataFrame:
     """Pairs ``a, b`` of one bucket but different components that can link.
 
     For each component in a bucket, the ``few`` pairs that differ least are
-    given; ``more`` says if there were others.
+    given, without the first ``skip``; ``more`` says if there were others.
     """
     named = buckets.join(components, F.col("member") == F.col("node"), "left").select("signature", "member", F.coalesce("component", "member").alias("component"))
     mixed_up = named.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")).where("low < high")
@@ -289,9 +289,11 @@ def cross_pairs(buckets: DataFrame, sets: DataFrame, components: DataFrame, few:
         ends = np.concatenate([component[one], component[other]])
         order = np.lexsort((np.tile(apart, 2), ends))
         starts = np.searchsorted(ends[order], ends[order])
-        chosen = np.unique(order[np.arange(len(order)) - starts < few] % max(1, len(apart)))
-        for i in chosen:
-            yield *sorted((group[one[i]][4], group[other[i]][4])), len(chosen) < len(apart)
+        place = np.arange(len(order)) - starts
+        pair = order % max(1, len(apart))
+        more = len(np.unique(pair[place < few])) < len(apart)
+        for i in np.unique(pair[(place >= skip) & (place < few)]):
+            yield *sorted((group[one[i]][4], group[other[i]][4])), more
 
     def walk(batches):
         group, key, out = [], None, []
@@ -308,7 +310,7 @@ def cross_pairs(buckets: DataFrame, sets: DataFrame, components: DataFrame, few:
         if out:
             yield pairs_batch(out)
 
-    dealt = rows.repartition("signature", "low", "high").sortWithinPartitions("signature", "low", "high")
+    dealt = rows.repartition("signature", "low", "high").sortWithinPartitions("signature", "low", "high", "member")
     return dealt.mapInArrow(walk, "a long, b long, more boolean").groupBy("a", "b").agg(F.max("more").alias("more"))
 
 
@@ -342,17 +344,17 @@ def link_similar(documents: DataFrame, words_each: int = SHINGLE_WORDS, percent:
     packed = work.keep(held.dropDuplicates(["member"]))
 
     links = work.keep(verified(first_pairs(buckets, sets, percent), packed, words_each, percent))
-    components, few = work.keep(connected_components(links)), 1
+    components, skip, few = work.keep(connected_components(links)), 0, 1
     while True:
-        pairs = work.keep(cross_pairs(buckets, sets, components, few, percent))
+        pairs = work.keep(cross_pairs(buckets, sets, components, skip, few, percent))
         new = work.keep(verified(pairs.select("a", "b"), packed, words_each, percent))
         if not new.isEmpty():
             links = links.union(new)
-            components = work.keep(connected_components(links))
+            components, skip = work.keep(connected_components(links)), 0
         elif pairs.where("more").isEmpty():
             break
         else:
-            few *= 4
+            skip, few = few, few * 16  # those tried don't link
 
     grouped = texts.join(components, F.col("member") == F.col("node"), "left").withColumn("group", F.coalesce("component", "member"))
     # Copies are counted together first, so a hot group is small before it is joined.
