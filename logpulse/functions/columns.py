@@ -74,6 +74,12 @@ def epoch_seconds(ts: Column) -> Column:
     return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
 
 
+def from_epoch_seconds(seconds: Column) -> Column:
+    """Inverse of :func:`epoch_seconds`."""
+    zero = F.lit(0)
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(zero, zero, zero, seconds.cast("decimal(18,6)"))
+
+
 def ip_to_long(ip: Column) -> Column:
     """Numeric IPv4 ``a*2^24 + b*2^16 + c*2^8 + d`` for a dotted quad of
     decimal numbers each 0..255; NULL for IPv6, user names and junk."""

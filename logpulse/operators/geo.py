@@ -115,6 +115,22 @@ def likes_by_countries(hits: DataFrame, ranges: DataFrame, marker: str = "like")
             .orderBy("day", F.col("country").asc_nulls_last()))
 
 
+def address_figures(counted: DataFrame, hits: DataFrame, marker: str = "like") -> DataFrame:
+    """``day, ip, users, hits, likes`` of each address; ``users`` is 1 if it counts as a user that day."""
+    seen = counted.groupBy("day", "ip").agg(F.count(F.lit(1)).alias("hits")).select("day", "ip", F.lit(1).alias("users"), "hits", F.lit(0).cast("bigint").alias("likes"))
+    liked = (hits.where(F.col("url").contains(marker)).groupBy("day", "ip").agg(F.count(F.lit(1)).alias("likes"))
+             .select("day", "ip", F.lit(0).alias("users"), F.lit(0).cast("bigint").alias("hits"), "likes"))
+    return seen.unionByName(liked).groupBy("day", "ip").agg(F.max("users").alias("users"), F.sum("hits").alias("hits"), F.sum("likes").alias("likes"))
+
+
+def country_figures(addresses: DataFrame, ranges: DataFrame) -> DataFrame:
+    """``country, value, day, figure`` above 0, from :func:`address_figures`; addresses without a country form a NULL group."""
+    names = ("users", "hits", "likes")
+    summed = attach_country(addresses, ranges).groupBy("day", "country").agg(*(F.sum(name).cast("bigint").alias(name) for name in names))
+    figures = F.explode(F.array(*(F.struct(F.lit(name).alias("figure"), F.col(name).alias("value")) for name in names)))
+    return summed.select("day", "country", figures.alias("f")).select("country", "f.value", "day", "f.figure").where("value > 0")
+
+
 def unresolved_ips(counted: DataFrame, ranges: DataFrame) -> DataFrame:
     """Users and hits the lookup cannot place, per (day, cause)."""
     per_ip = counted.groupBy("day", "ip").agg(F.count(F.lit(1)).alias("n"))

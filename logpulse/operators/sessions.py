@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logpulse.functions.columns import epoch_seconds, profile_id
+from logpulse.functions.columns import epoch_seconds, from_epoch_seconds, profile_id
 from logpulse.operators.filters import PAGE_LIKE_MARKER
 from logpulse.operators.geo import attach_country
 
@@ -101,3 +101,37 @@ def referer_conversion(hits: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("sessions"), F.count_if("views").alias("viewing_sessions"),
         F.count_if("likes").alias("liking_sessions"))
     return out.withColumn("like_share", F.col("liking_sessions") / F.col("sessions"))
+
+
+def visits_across_days(hits: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """``ip, start, end`` in epoch seconds of visits that may cross midnight, whatever file their hits lie in.
+
+    Visits are built within each written day first, so that an address's whole
+    history is ordered as visits, not as hits.
+    """
+    seconds = hits.select(F.to_date("ts").alias("day"), "ip", "ts").distinct()
+    parts = in_sessions(seconds, gap_seconds).groupBy("day", "ip", "session").agg(
+        epoch_seconds(F.min("ts")).alias("start"), epoch_seconds(F.max("ts")).alias("end"))
+    order = Window.partitionBy("ip").orderBy("start")
+    apart = F.coalesce(F.col("start") - F.lag("end").over(order) > gap_seconds, F.lit(True))
+    numbered = parts.withColumn("apart", apart.cast("int")).withColumn("visit", F.sum("apart").over(order))
+    return numbered.groupBy("ip", "visit").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("visit")
+
+
+def open_visits(visits: DataFrame) -> DataFrame:
+    """``hour_start, visits, peak_visits, peak_at, mean_visits``: how many visits are open at once in each hour.
+
+    A visit is open from its first to its last second.  Only the seconds in
+    which the number changes are kept, at most 3,601 an hour.
+    """
+    hours = F.sequence(F.floor(F.col("start") / 3600), F.floor(F.col("end") / 3600))
+    pieces = visits.select("start", "end", F.explode(hours).alias("hour")).select(
+        "hour", F.greatest("start", F.col("hour") * 3600).alias("start"), (F.least("end", F.col("hour") * 3600 + 3599) + 1).alias("end"))
+    opened = F.struct(F.col("start").alias("second"), F.lit(1).alias("change"), F.lit(1).alias("visits"), (F.col("end") - F.col("start")).alias("length"))
+    closed = F.struct(F.col("end").alias("second"), F.lit(-1).alias("change"), F.lit(0).alias("visits"), F.lit(0).cast("bigint").alias("length"))
+    changes = (pieces.select("hour", F.explode(F.array(opened, closed)).alias("c")).groupBy("hour", "c.second")
+               .agg(*(F.sum(f"c.{name}").alias(name) for name in ("change", "visits", "length"))))
+    at_once = changes.withColumn("open", F.sum("change").over(Window.partitionBy("hour").orderBy("second")))
+    out = at_once.groupBy("hour").agg(F.sum("visits").alias("visits"), F.max(F.struct("open", (-F.col("second")).alias("earliest"))).alias("peak"), F.sum("length").alias("length"))
+    return out.select(from_epoch_seconds(F.col("hour") * 3600).alias("hour_start"), "visits", F.col("peak.open").alias("peak_visits"),
+                      from_epoch_seconds(-F.col("peak.earliest")).alias("peak_at"), (F.col("length") / 3600).alias("mean_visits"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpulse.functions.columns import pack_key, pack_values, profile_id
-from logpulse.operators import filters, geo, journeys, profiles, quality, rankings, retention, sessions, traffic
+from logpulse.operators import affinity, filters, geo, journeys, profiles, quality, rankings, retention, sessions, traffic
 from logpulse.sources import parse, sinks, tables
 
 LOOKBACK_NEW_USERS = 13
@@ -80,10 +80,16 @@ def missing_days(spark: SparkSession, data_dir: str, names, days) -> list:
 
 
 def _store_referer_objects(spark, data_dir, referers: DataFrame, days) -> None:
-    """Also keep each day's entry referers as one object, for readers that take a day whole."""
+    """Also keep each day's entry referers as one JSON object, for readers that take a day whole."""
     pairs = F.array_sort(F.collect_list(F.struct("referer", "sessions")))
-    objects = referers.groupBy("day").agg(F.map_from_entries(pairs).alias("referers"))
-    sinks.replace_days(objects, _store(spark, data_dir, "session_referers_by_day"), days)
+    objects = referers.groupBy("day").agg(F.to_json(F.map_from_entries(pairs)).alias("content"))
+    sinks.write_text_files(objects, _store(spark, data_dir, "session_referers_by_day"), days, ("day",))
+
+
+def stored_referer_objects(spark: SparkSession, data_dir: str, days) -> DataFrame:
+    """``day, session_referers`` from the stored objects of ``days``."""
+    stored = _only(sinks.read_text_files(spark, _store(spark, data_dir, "session_referers_by_day")), days).where("content <> ''")
+    return stored.select(F.col("day").cast("date").alias("day"), F.from_json("content", "map<string,bigint>").alias("session_referers"))
 
 
 def _keyed(spark, data_dir, metric: str, df: DataFrame, entity: str, values: str, days) -> None:
@@ -354,6 +360,30 @@ def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.retention_cohorts(retention.new_users_list(flags), counted, days[-1])
 
 
+def also_liked_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten profiles whose likers overlap most with each profile's own, over the whole log."""
+    likes = filters.successful_hits(tables.log_lines(spark, data_dir)).where(F.col("url").contains(filters.PAGE_LIKE_MARKER))
+    return affinity.also_liked(filters.profile_views_of(likes, "anywhere"))
+
+
+def profile_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each profile is in the paths that visitors take, over the whole log."""
+    sinks.ensure_checkpoint_dir(spark)
+    return affinity.profile_influence(journeys.profile_steps(filters.successful_hits(tables.log_lines(spark, data_dir))))
+
+
+def open_visits_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many visits are open at once in each hour, at peak and on average."""
+    return sessions.open_visits(sessions.visits_across_days(filters.successful_hits(tables.log_lines(spark, data_dir))))
+
+
+def referer_objects_daily(spark: SparkSession, data_dir: str, days=None) -> DataFrame:
+    """Each day's entry referers with their visits as one object, stored and read back whole."""
+    report = tables.log_day_list(spark, data_dir) if days is None else [tables.as_date(d) for d in days]
+    session_referers_daily(spark, data_dir, report)
+    return stored_referer_objects(spark, data_dir, report)
+
+
 def _like_streaks(spark, data_dir, days):
     lines, report = _inputs(spark, data_dir, days, LOOKBACK_LIKE_STREAK)
     return retention.like_streaks(filters.counted_requests(lines)), report

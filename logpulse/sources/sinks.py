@@ -161,13 +161,13 @@ def write_keyed_metric(df: DataFrame, path: str, metric: str | None = None, days
     replace_days(ordered, path, days, ("metric", "day"), metric=metric or "*")
 
 
-def write_text_files(df: DataFrame, path: str, days=(), partition_by=("day", "metric"), value_col: str = "content") -> None:
+def write_text_files(df: DataFrame, path: str, days=(), partition_by=("day", "metric"), value_col: str = "content", metric: str = "*") -> None:
     """One text file per (day, metric) partition holding ``value_col``.
 
     ``df`` must hold one row per partition.  Files of ``days`` that it has no
-    row for are emptied.
+    row for are emptied; ``metric`` limits this to one metric's files.
     """
-    replace_days(df.select(*partition_by, value_col).repartition(*partition_by), path, days, partition_by, "text")
+    replace_days(df.select(*partition_by, value_col).repartition(*partition_by), path, days, partition_by, "text", metric)
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:

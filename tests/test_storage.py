@@ -134,8 +134,8 @@ def test_rerun_of_a_day_without_hits_leaves_no_old_rows(spark, fresh_store, tmp_
         assert sorted(map(str, job(spark, folder).collect())) == sorted(str(row) for row in old if row.day == first)
     keyed = spark.read.parquet(daily._store(spark, folder, "keyed"))
     assert {row.day for row in keyed.select("day").distinct().collect()} == {first}
-    objects = spark.read.parquet(daily._store(spark, folder, "session_referers_by_day")).collect()
-    assert [(row.day, row.referers) for row in objects] == [(first, {"-": 1})]
+    objects = daily.stored_referer_objects(spark, folder, [first, second]).collect()
+    assert [(row.day, row.session_referers) for row in objects] == [(first, {"-": 1})]
 
 
 def test_second_report_reads_stored_results(spark, data_root, fresh_store, monkeypatch):
