@@ -75,7 +75,7 @@ def profile_influence(steps: DataFrame, damping: float = 0.85, tolerance: float
     """
     totals = steps.groupBy("profile").agg(F.sum("steps").alias("total"))
     links = steps.join(totals, "profile").select("profile", "next_profile", (damping * F.col("steps") / F.col("total")).alias("share")).checkpoint()
-    start = links.select("profile").union(links.select("next_profile")).distinct().withColumn("score", F.lit(1.0)).checkpoint()
+    start = links.select(F.explode(F.array("profile", "next_profile")).alias("profile")).distinct().withColumn("score", F.lit(1.0)).checkpoint()
 
     def follow(scores: DataFrame) -> DataFrame:
         passed = links.join(scores, "profile").select(F.col("next_profile").alias("profile"), (F.col("score") * F.col("share")).alias("score"))

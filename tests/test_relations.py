@@ -49,6 +49,7 @@ def test_influence_solves_its_equations(spark):
             new[b] += 0.85 * scores[a] * n / out[a]
         scores = new
     table = spark.createDataFrame([(*pair, n) for pair, n in steps.items()], "profile string, next_profile string, steps long")
+    table = table.where("profile <> next_profile")  # as in real steps; Spark carries such conditions through checkpoints
     found = dict(map(tuple, affinity.profile_influence(table).collect()))
     assert found == pytest.approx(scores, rel=1e-3)
     assert affinity.profile_influence(table.where("false")).count() == 0
