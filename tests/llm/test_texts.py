@@ -84,6 +84,16 @@ def test_license_statement_with_a_missing_word(spark):
     assert licenses.license_report(table(spark, [(1, text), (1, text)])).collect()[0].labels == "mit-text"
 
 
+def test_license_words_must_stand_in_order(spark):
+    grant, conditions = (" ".join(text.split()) for text, _ in licenses.NOTICES[:2])
+    half = len(conditions) // 2
+    texts = ["all rights and rights reserved", "All rights reserved.", conditions.replace("sublicense, ", "").replace("persons", "all persons"),
+             conditions[half:] + " " + conditions[:half], " ".join(sorted(grant.split())), "GNU General Public License, version 2", f"x {grant} y {grant}",
+             "licensed under the Apache License, Version 2.0"]
+    found = {row.doc_id: row.labels for row in licenses.license_report(table(spark, enumerate(texts))).collect()}
+    assert found == {0: "", 1: "all-rights-reserved", 2: "mit-text", 3: "", 4: "", 5: "gpl,gpl-2.0", 6: "mit-text", 7: "apache,apache-2.0"}
+
+
 def test_chats_read_back(spark):
     pick = random.Random(5)
     # Invented turns; some hold the template's own control strings.
