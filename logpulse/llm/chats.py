@@ -1,6 +1,6 @@
 """Conversations as training texts: turn-aligned windows with a loss mask.
 
-Prefix sums of the turns' estimated tokens cut a conversation into windows.
+Prefix sums of the tokens that turns take at most cut a conversation into windows.
 Each window keeps the opening system turn and repeats a little history; only
 the answers that are new in a window count for the loss.  Control strings that
 stand in a turn's own text are escaped and can be restored.
@@ -36,19 +36,25 @@ def restore(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])\\(\\*)" + _CONTROL, "$1$2$3")
 
 
-def estimated_tokens(text: Column) -> Column:
-    """About the tokens of a turn: one for each six letters or part of them, and each other mark."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]{1,6}|[^\s\p{L}\p{N}]")) + 4
+def most_tokens(text: Column) -> Column:
+    """What a turn takes at most, its marks included, by usual byte-level and word-piece vocabularies.
+
+    One for each two letters or digits of ASCII, each other character but a
+    space, and two more for characters of three bytes or more.  Invented words
+    come close to that; plain English takes less than half.
+    """
+    return F.regexp_count(text, F.lit("[A-Za-z0-9]{1,2}|[^A-Za-z0-9 ]")) + 2 * F.regexp_count(text, F.lit(r"[^\x{0}-\x{7FF}]")) + 8
 
 
-def turn_windows(turns: DataFrame, window_tokens: int, history_tokens: int) -> DataFrame:
+def turn_windows(turns: DataFrame, window_tokens: int, history_tokens: int, tokens: str | None = None) -> DataFrame:
     """Each turn in every window that shows it; ``fresh`` where it is new."""
-    rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", F.coalesce("role", F.lit("")).alias("role"), text_or_empty().alias("text"))
+    content = text_or_empty()
+    counted = most_tokens(content) if tokens is None else F.coalesce(F.col(tokens), most_tokens(content))
+    rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", F.coalesce("role", F.lit("")).alias("role"), content.alias("text"), counted.alias("tokens"))
     in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     rows = rows.withColumn("at", F.row_number().over(in_order)).withColumn("opening", (F.col("at") == 1) & (F.col("role") == "system"))
     whole, turns_of = Window.partitionBy("conv_id"), Window.partitionBy("conv_id", "opening")
     by_place = turns_of.orderBy("at")
-    rows = rows.withColumn("tokens", estimated_tokens(F.col("text")))
     rows = rows.withColumn("left", window_tokens - F.max(F.when(F.col("opening"), F.col("tokens")).otherwise(0)).over(whole))
     rows = rows.withColumn("room", F.col("left") - history_tokens).withColumn("half", F.greatest(F.floor(F.col("room") / 2), F.lit(1)))
     rows = rows.withColumn("end", F.sum("tokens").over(by_place)).withColumn("before", F.col("end") - F.col("tokens"))
@@ -68,15 +74,16 @@ def turn_windows(turns: DataFrame, window_tokens: int, history_tokens: int) -> D
             .select("conv_id", "window", "at", (F.col("window") == F.col("home")).alias("fresh"), "role", "text"))
 
 
-def format_conversations(turns: DataFrame, window_tokens: int = WINDOW_TOKENS, history_tokens: int = HISTORY_TOKENS) -> DataFrame:
+def format_conversations(turns: DataFrame, window_tokens: int = WINDOW_TOKENS, history_tokens: int = HISTORY_TOKENS, tokens: str | None = None) -> DataFrame:
     """``conv_id, window, formatted, repeated, targets`` from rows ``conv_id, turn, role, text``.
 
     ``repeated`` says how many turns at the beginning were shown before, and
     ``targets`` holds start and length, in code points, of the texts under the
     loss.  A window's turns, with the system turn and the repeated ones, take at
     most ``window_tokens``, unless a single new turn and the system turn are
-    longer.  A null text or role counts as
-    empty; equal turn numbers follow in order of role and text; repeated rows
+    longer.  The column named by ``tokens`` holds each turn's own number with its
+    marks; without it, or where it is null, :func:`most_tokens` stands in, which
+    fills windows less.  A null text or role counts as empty; equal turn numbers follow in order of role and text; repeated rows
     are turns of their own.
     """
 
@@ -84,7 +91,7 @@ def format_conversations(turns: DataFrame, window_tokens: int = WINDOW_TOKENS, h
         other = F.concat(F.lit(OTHER[0]), F.url_encode(role), F.lit("\n")) if which == 0 else F.lit(OTHER[1])
         return reduce(lambda rest, name: F.when(role == name, MARKS[name][which]).otherwise(rest), MARKS, other)
 
-    shown = turn_windows(turns, window_tokens, history_tokens)
+    shown = turn_windows(turns, window_tokens, history_tokens, tokens)
     parts = F.struct("at", "fresh", "role", choose(F.col("role"), 0).alias("open"), escape(F.col("text")).alias("text"), choose(F.col("role"), 1).alias("close"))
     windows = shown.groupBy("conv_id", "window").agg(F.array_sort(F.collect_list(parts)).alias("parts"))
 

@@ -1,11 +1,14 @@
 """Operators on texts against plain versions, on rows made up for the test."""
 
 import hashlib
+import os
 import random
 import re
 from collections import Counter, defaultdict
 
 import pytest
+import tokenizers
+from pyspark.sql import functions as F
 
 from logpulse.llm import chats, fingerprints, licenses, personal_data, similar_texts, toxicity
 
@@ -114,6 +117,23 @@ def test_chats_read_back(spark):
         assert row.turns_sha256 == sha("".join(f"{role or ''}\n{text or ''}\n" for _, role, text in said))
 
 
+@pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_windows_keep_their_budget_in_real_tokens(spark, vocabulary):
+    pick = random.Random(8)
+    # Invented turns of syllables, signs and other scripts.
+    parts = ["erersch", "tion ", "qua", "zw ", "ü", "語", "🙂", "12", "\n", ", ", "the ", "Xv", " "]
+    rows = [(c, turn, "system" if turn == 0 and c % 2 else ["user", "assistant"][turn % 2], "".join(pick.choices(parts, k=pick.choice([5, 50, 150, 400]) if turn else 50))) for c in range(20) for turn in range(25)]
+    library = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], vocabulary))
+    windows = chats.format_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).select("formatted", F.size(chats.read_turns(F.col("formatted"))).alias("turns")).collect()
+    assert max(len(library.encode(row.formatted, add_special_tokens=False).ids) for row in windows if row.turns > 1) <= chats.WINDOW_TOKENS
+    assert sum(row.turns > 2 for row in windows) > 20
+
+
+def test_known_numbers_of_tokens_fill_windows(spark):
+    turns = spark.createDataFrame([(1, turn, "user", "word " * 50, 10) for turn in range(20)], "conv_id long, turn int, role string, text string, n long")
+    assert chats.format_conversations(turns, 200, 0, tokens="n").count() < chats.format_conversations(turns, 200, 0).count() == 20
+
+
 def test_every_answer_counts_once(spark):
     rows = [(1, turn, "assistant" if turn % 2 else "user", f"text {turn} " * 20) for turn in range(40)]
     windows = chats.format_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"), 300, 100).orderBy("window").collect()
@@ -127,11 +147,11 @@ def test_windows_keep_their_budget(spark):
     sizes = {0: [890, 1500], 1: [300, 1000, 200], 2: [1900, 100, 2100, 100]}
     sizes |= {c: [pick.choice([5, 60, 400, 900, 1500, 2500]) + pick.randint(0, 90) for _ in range(pick.randint(1, 25))] for c in range(3, 60)}
     system = {c: pick.choice([10, 300, 1200, 2000]) if c % 2 and c > 2 else 0 for c in sizes}
-    rows = [(c, i, "user", "word " * (size - 4)) for c, many in sizes.items() for i, size in enumerate(many, 1)]
-    rows += [(c, 0, "system", "word " * (size - 4)) for c, size in system.items() if size]
-    frame = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    rows = [(c, i, "user", "word " * (size - 4), size) for c, many in sizes.items() for i, size in enumerate(many, 1)]
+    rows += [(c, 0, "system", "word " * (size - 4), size) for c, size in system.items() if size]
+    frame = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, n_tokens int")
     shown = defaultdict(list)
-    for row in chats.turn_windows(frame, 2048, 256).collect():
+    for row in chats.turn_windows(frame, 2048, 256, "n_tokens").collect():
         shown[row.conv_id, row.window].append((row.at, row.role, row.fresh, row.text.count("word") + 4))
     for (c, _), turns in shown.items():
         said = [turn for turn in turns if turn[1] == "user"]
