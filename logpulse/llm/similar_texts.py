@@ -245,6 +245,15 @@ def may_link(one, other, percent: int) -> bool:
     return most >= 0 and int(np.bitwise_count(folded(one[1], size) ^ folded(other[1], size)).sum()) <= most
 
 
+def different_buckets(buckets: DataFrame) -> DataFrame:
+    """``buckets`` without those that hold the same members as another one.
+
+    Sets that are alike, but not enough to link, meet in many buckets.
+    """
+    held = buckets.groupBy("signature").agg(F.bit_xor(F.xxhash64("member")).alias("held"), F.count("*").alias("many"))
+    return buckets.join(held.groupBy("held", "many").agg(F.min("signature").alias("signature")), "signature", "left_semi")
+
+
 def first_pairs(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of each member with its bucket's first and with the previous one, if they can link."""
     in_order = Window.partitionBy("signature").orderBy("member")
@@ -284,7 +293,10 @@ def cross_pairs(buckets: DataFrame, sets: DataFrame, components: DataFrame, skip
             needed = -(-percent * total // (100 + percent))
             apart = np.bitwise_count(bits[:i] ^ bits[i]).sum(axis=1)
             other = np.flatnonzero((component[:i] != component[i]) & (needed <= np.minimum(sizes[:i], sizes[i])) & (apart <= total - 2 * needed))
-            found.append((apart[other], other, np.full(len(other), i)))
+            if len(other):
+                found.append((apart[other], other, np.full(len(other), i)))
+        if not found:
+            return
         apart, one, other = map(np.concatenate, zip(*found, strict=True))
         ends = np.concatenate([component[one], component[other]])
         order = np.lexsort((np.tile(apart, 2), ends))
@@ -338,6 +350,7 @@ def link_similar(documents: DataFrame, words_each: int = SHINGLE_WORDS, percent:
     members = set_signatures(documents, common, words_each, percent)
     buckets = work.keep(members.withColumns({"low": F.min("member").over(every), "high": F.max("member").over(every)})
                         .where("low < high").select("signature", "member").distinct())
+    buckets = work.keep(different_buckets(buckets))
     # Of equal sets, the text of one document is compared.
     wanted = buckets.select("member").distinct().join(sets, "member").select(F.col("member").alias("wanted"), F.col("doc_id").alias("of"))
     held = texts.join(wanted, (F.col("member") == F.col("wanted")) & F.col("doc_id").eqNullSafe(F.col("of"))).select("member", "packed")
