@@ -9,15 +9,20 @@ only that set is scored in full.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logpulse.llm.shared import flat_map_with, read_table
+from logpulse.llm.shared import arrow_schema, as_batch, read_table
 
 BEST = 10
 BLOCK_VECTORS = 4096
 BLOCK_QUERIES = 1024
+TASK_QUERY_BLOCKS = 32  # queries that one task compares with its vectors
 SCALE = 1024
 
 
@@ -37,21 +42,24 @@ def blocks_of(vectors: DataFrame, many: int, side: str) -> DataFrame:
             .select(f"{side}_block", F.col(f"{side}.vec_id").alias(f"{side}_ids"), F.col(f"{side}.parts").alias(f"{side}_parts")))
 
 
-def as_matrix(vectors: list[list[int]], width: int) -> np.ndarray:
+def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """The vectors as rows, filled up with zeros; floats if sums of products stay exact in them."""
     held = np.zeros((len(vectors), width), np.int64)
-    for row, vector in zip(held, vectors, strict=True):
-        row[: len(vector)] = vector
+    held[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
     return held.astype(np.float64) if np.abs(held).max(initial=0) < 2**20 and width <= 4096 else held
 
 
-def best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, best: int):
-    """For each query, the positions and scores of the block's best vectors other than its own."""
-    many = len(vectors)
+def sorted_lists(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each component's values from the largest down, and every vector's place in these lists."""
     order = np.argsort(-vectors, axis=0, kind="stable")
-    lists = np.take_along_axis(vectors, order, axis=0)
     place = np.empty_like(order)
-    np.put_along_axis(place, order, np.arange(many)[:, None], axis=0)
+    np.put_along_axis(place, order, np.arange(len(vectors))[:, None], axis=0)
+    return np.take_along_axis(vectors, order, axis=0), place
+
+
+def best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, lists: np.ndarray, place: np.ndarray, best: int):
+    """For each query, the positions and scores of the block's best vectors other than its own."""
+    many = len(vectors)
     least, most = lists[-1], lists[0]
     waiting, depth = np.arange(len(queries)), max(1, many // 8)
     while len(waiting):
@@ -74,36 +82,57 @@ def best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
         waiting, depth = waiting[~done], depth * 2
 
 
+def best_of_blocks(batches: Iterator[pa.RecordBatch], width: int, best: int) -> Iterator[tuple[int, int, int]]:
+    """``query_id, vec_id, score``: the best vectors of each query in all pairs of blocks that a task gets."""
+    found: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    current = None
+    for batch in batches:
+        for row in range(batch.num_rows):
+            block, query_ids, query_parts, vector_ids, vector_parts = (column[row] for column in batch.columns)
+            if current != block.as_py():
+                current, ids, vectors = block.as_py(), vector_ids.values.to_numpy(), as_matrix(vector_parts.values, width)
+                lists, place = sorted_lists(vectors)
+            query_ids, queries = query_ids.values.to_numpy(), as_matrix(query_parts.values, width)
+            mixed = queries.dtype != vectors.dtype
+            asked, held, tops = (m.astype(np.int64) if mixed else m for m in (queries, vectors, lists))
+            for query, at, scores in best_in_block(asked, query_ids, held, ids, tops, place, best):
+                query_id, at, scores = int(query_ids[query]), ids[at], scores.astype(np.int64)
+                if query_id in found:
+                    at, scores = np.append(found[query_id][0], at), np.append(found[query_id][1], scores)
+                    first = np.lexsort((at, -scores))[:best]
+                    at, scores = at[first], scores[first]
+                found[query_id] = at, scores
+    for query_id, (at, scores) in found.items():
+        yield from ((query_id, *pair) for pair in zip(at.tolist(), scores.tolist(), strict=True))
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, best: int = BEST) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``best`` vectors by inner product, ties to the smaller id.
 
     Both tables have ``vec_id, embedding``.  Every block of queries meets every
-    block of vectors once.  A query's own id is no result; vectors that are
-    null or hold null or non-finite components take no part; missing trailing
-    components count as zero; other columns are ignored.
+    block of vectors once.  Blocks are paired where they are read: neither side
+    is copied for each block of the other, nor sent through the driver.  A
+    query's own id is no result; vectors that are null or hold null or
+    non-finite components take no part; missing trailing components count as
+    zero; other columns are ignored.
     """
     held, asked = whole_vectors(vectors).dropDuplicates(["vec_id"]), whole_vectors(queries).dropDuplicates(["vec_id"])
     many, width = held.agg(F.count("*"), F.max(F.size("parts"))).first()
     n_queries, query_width = asked.agg(F.count("*"), F.max(F.size("parts"))).first()
     n_blocks, n_query_blocks, width = -(-many // BLOCK_VECTORS) or 1, -(-n_queries // BLOCK_QUERIES) or 1, max(width or 0, query_width or 0, 1)
 
-    left = blocks_of(held, n_blocks, "vector").withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(n_query_blocks - 1))))
-    right = blocks_of(asked, n_query_blocks, "query").withColumn("vector_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    pairs = left.join(right, ["vector_block", "query_block"]).select("query_ids", "query_parts", "vector_ids", "vector_parts")
-
-    def make():
-        def search(query_ids, query_parts, ids, parts):
-            query_ids, ids = np.array(query_ids), np.array(ids)
-            asked, block = as_matrix(query_parts, width), as_matrix(parts, width)
-            if asked.dtype != block.dtype:
-                asked, block = asked.astype(np.int64), block.astype(np.int64)
-            for query, found, scores in best_in_block(asked, query_ids, block, ids, best):
-                for at, score in zip(found.tolist(), scores.tolist(), strict=True):
-                    yield int(query_ids[query]), int(ids[at]), int(score)
+    left = blocks_of(held, n_blocks, "vector")
+    right = blocks_of(asked, n_query_blocks, "query").coalesce(-(-n_query_blocks // TASK_QUERY_BLOCKS))
+    pairs = left.crossJoin(right.hint("shuffle_replicate_nl")).select("vector_block", "query_ids", "query_parts", "vector_ids", "vector_parts")
+    schema = "query_id long, vec_id long, score long"
+    arrow = arrow_schema(vectors.sparkSession, schema)
 
-        return search
+    def search(batches):
+        rows = best_of_blocks(batches, width, best)
+        while some := list(islice(rows, 10_000)):
+            yield as_batch(some, arrow)
 
-    found = flat_map_with(pairs, make, "query_id long, vec_id long, score long")
+    found = pairs.mapInArrow(search, schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= best).select("query_id", "rank", "vec_id", "score")
 

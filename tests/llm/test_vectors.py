@@ -29,3 +29,12 @@ def test_few_or_no_vectors(spark):
     assert [tuple(row) for row in vector_search.nearest(few, few.where("vec_id = 0")).collect()] == [(0, 1, 1, 1024 * 1024)]
     none = spark.createDataFrame([], schema)
     assert vector_search.nearest(none, none).count() == 0
+
+
+def test_blocks_are_neither_copied_nor_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_VECTORS", 20)
+    frame = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(200)], "vec_id long, embedding array<float>")
+    found = vector_search.nearest(frame, frame.where("vec_id % 10 = 0"))
+    assert found.count() == 200
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Broadcast" not in plan and "explode" not in plan
