@@ -7,8 +7,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from logpulse.functions.columns import unpack_key
 from logpulse.operators import filters
-from logpulse.sources import parse, tables
+from logpulse.plans import reports
+from logpulse.sources import parse, sinks, tables
 from tests.compare import spark_rows
 
 
@@ -25,3 +27,18 @@ def test_one_pass_gives_the_requests_of_both_grammars(spark, data_root, folder):
     assert _rows(found.where("counted is not null").select("day", "counted.*")) == _rows(counted.select("day", "ip", "ts", "request"))
     right = F.coalesce(F.to_date("ts") == F.col("day"), F.lit(False))
     assert found.where("misfiled").count() == parse.parse_log_lenient(lines).where(~right).count()
+
+
+def test_upsert_computes_the_rerun_once(spark, tmp_path):
+    path, schema = str(tmp_path / "keyed"), "metric string, row_key string, value string"
+    base = spark.createDataFrame([("m", "a_2024-01-01", "1")], schema)
+    sinks.write_keyed_metric(base.withColumn("day", unpack_key(F.col("row_key"))[1]), path)
+    computed = spark.sparkContext.accumulator(0)
+
+    def value(key):
+        computed.add(1)
+        return key
+
+    rerun = spark.createDataFrame([("m", "a_2024-01-01", ""), ("m", "b_2024-01-01", "")], schema).withColumn("value", F.udf(value)("row_key"))
+    assert reports.upsert_keyed_store(spark, path, rerun).count() == 2
+    assert computed.value == 2
