@@ -42,3 +42,11 @@ def test_upsert_computes_the_rerun_once(spark, tmp_path):
     rerun = spark.createDataFrame([("m", "a_2024-01-01", ""), ("m", "b_2024-01-01", "")], schema).withColumn("value", F.udf(value)("row_key"))
     assert reports.upsert_keyed_store(spark, path, rerun).count() == 2
     assert computed.value == 2
+
+
+@pytest.mark.parametrize("job", [reports.serve_report_requests, reports.keyed_metric_export])
+def test_reports_parse_the_log_once(spark, data_root, fresh_store, monkeypatch, job):
+    parsed, parse_hits = [], filters.successful_hits
+    monkeypatch.setattr(filters, "successful_hits", lambda lines: parsed.append(1) or parse_hits(lines))
+    assert job(spark, os.path.join(data_root, "sf0.001")).count() > 0
+    assert len(parsed) == 1
