@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.sources.parse import lenient_struct, parse_log_lenient, strict_valid, with_grammar_flags
+from logpulse.sources.parse import parse_log_lenient, strict_valid, with_grammar_flags, with_written_time
 
 
 def _digest() -> Column:
@@ -61,8 +61,7 @@ def repaired_lines(lines: DataFrame) -> DataFrame:
     A line without a readable time stays in its file.  ``copies`` counts the
     rows that became one, and ``moved`` those of them from another day's file.
     """
-    parsed = lenient_struct(F.col("line"))
-    dated = lines.select("day", "line", F.explode(F.array(F.when(parsed["ok"], F.to_date(parsed["ts"])))).alias("written"))
+    dated = with_written_time(lines).select("day", "line", F.explode(F.array(F.to_date("written"))).alias("written"))
     return (dated.groupBy(F.coalesce("written", "day").alias("right_day"), "line")
             .agg(F.count(F.lit(1)).alias("copies"), F.count_if(F.col("written") != F.col("day")).alias("moved"))
             .withColumnRenamed("right_day", "day"))

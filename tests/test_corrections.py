@@ -94,3 +94,9 @@ def test_every_line_counts_in_the_digest_of_its_file(spark):
     log = [("2024-01-01", "a"), ("2024-01-01", "b"), ("2024-01-02", "b"), ("2024-01-02", "a"), ("2024-01-03", "a"), ("2024-01-03", "b"), ("2024-01-03", "b"), ("2024-01-04", "a"), ("2024-01-04", "b ")]
     digests = {row.day.day: row.digest for row in corrections.line_digests(frame(spark, log)).collect()}
     assert digests[1] == digests[2] and len(set(digests.values())) == 3
+
+
+def test_repair_reads_each_line_once(spark):
+    lines = frame(spark, [("2024-01-01", line("10.0.0.1", "2024-01-01 10:00:00", "/"))])
+    plan = quality.repaired_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(line") == 1
