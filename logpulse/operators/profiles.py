@@ -35,10 +35,17 @@ def profile_users(views: DataFrame) -> DataFrame:
     return agg.select("day", "page", _hour_vector(lambda h: F.col(f"h{h}").cast("bigint")).alias("hour_counts"))
 
 
-def profile_hourly_vectors(views: DataFrame) -> DataFrame:
-    """``day, page, hits, users``: both 24-slot vectors from one shared aggregate."""
-    per_visit = views.groupBy("day", F.col("url").alias("page"), "hour", "ip").agg(F.count(F.lit(1)).alias("n"))
-    return hourly_vectors_from_visits(per_visit)
+def _visited_hours(per_visit: DataFrame) -> DataFrame:
+    """``day, page, hour, hits, users, first, last``: one narrow row for each hour with a view.
+
+    ``first .. last`` also covers the hours without one up to the next such row
+    (and, for a page's first row, those before it), so that the 24 hours are
+    complete without holding them all for every page while counting.
+    """
+    per_hour = per_visit.groupBy("day", "page", "hour").agg(F.sum("n").alias("hits"), F.count(F.lit(1)).alias("users"))
+    order = Window.partitionBy("day", "page").orderBy("hour")
+    first = F.when(F.lag("hour").over(order).isNull(), 0).otherwise(F.col("hour"))
+    return per_hour.select("*", first.alias("first"), F.coalesce(F.lead("hour").over(order) - 1, F.lit(23)).alias("last"))
 
 
 def hourly_vectors_from_visits(per_visit: DataFrame) -> DataFrame:
@@ -53,10 +60,10 @@ def hourly_vectors_from_visits(per_visit: DataFrame) -> DataFrame:
 
 def profile_hourly(views: DataFrame) -> DataFrame:
     """Long form: 24 rows per (day, page) with hits and distinct users per hour."""
-    vec = profile_hourly_vectors(views)
-    return (vec.select("day", "page", F.posexplode(F.arrays_zip("hits", "users")).alias("hour", "z"))
-            .select("day", "page", F.col("hour").cast("int").alias("hour"),
-                    F.col("z.hits").alias("hits"), F.col("z.users").alias("users")))
+    per_visit = views.groupBy("day", F.col("url").alias("page"), "hour", "ip").agg(F.count(F.lit(1)).alias("n"))
+    hours = _visited_hours(per_visit).withColumn("_hour", F.explode(F.sequence("first", "last")))
+    figures = [F.when(F.col("_hour") == F.col("hour"), F.col(name)).otherwise(0).alias(name) for name in ("hits", "users")]
+    return hours.select("day", "page", F.col("_hour").alias("hour"), *figures)
 
 
 def user_most_visited_profiles(exact_views: DataFrame) -> DataFrame:
