@@ -49,13 +49,15 @@ def _visited_hours(per_visit: DataFrame) -> DataFrame:
 
 
 def hourly_vectors_from_visits(per_visit: DataFrame) -> DataFrame:
-    """Both 24-slot vectors from views counted per (day, page, hour, ip) as ``n``."""
-    aggs = ([F.sum(F.when(F.col("hour") == h, F.col("n")).otherwise(0)).alias(f"v{h}") for h in HOURS]
-            + [F.count_if(F.col("hour") == h).alias(f"u{h}") for h in HOURS])
-    agg = per_visit.groupBy("day", "page").agg(*aggs)
-    return agg.select("day", "page",
-                      _hour_vector(lambda h: F.col(f"v{h}").cast("bigint")).alias("hits"),
-                      _hour_vector(lambda h: F.col(f"u{h}").cast("bigint")).alias("users"))
+    """``day, page, hits, users``: both 24-slot vectors from views counted per (day, page, hour, ip) as ``n``."""
+    hours = _visited_hours(per_visit).groupBy("day", "page").agg(
+        F.sort_array(F.collect_list(F.struct("hour", "first", "last", "hits", "users"))).alias("l"))
+    zero = F.lit(0).cast("bigint")
+
+    def vector(name: str) -> F.Column:
+        return F.flatten(F.transform("l", lambda x: F.concat(
+            F.array_repeat(zero, x["hour"] - x["first"]), F.array(x[name]), F.array_repeat(zero, x["last"] - x["hour"]))))
+    return hours.select("day", "page", vector("hits").alias("hits"), vector("users").alias("users"))
 
 
 def profile_hourly(views: DataFrame) -> DataFrame:

@@ -34,3 +34,10 @@ def test_hours_are_complete_without_a_column_for_each(spark):
     found = {(r.page, r.hour): (r.hits, r.users) for r in long.collect()}
     assert long.count() == 48 and found == {(page, h): by_hour.get(h, (0, 0)) for page, by_hour in expected.items() for h in range(24)}
     assert plan(long).count("sum(") < 24
+
+
+def test_hour_vectors_are_complete_without_a_column_for_each(spark):
+    views, expected = hourly_views(spark)
+    vectors = profiles.hourly_vectors_from_visits(views.groupBy("day", views.url.alias("page"), "hour", "ip").count().withColumnRenamed("count", "n"))
+    assert {r.page: list(zip(r.hits, r.users)) for r in vectors.collect()} == {page: [by_hour.get(h, (0, 0)) for h in range(24)] for page, by_hour in expected.items()}
+    assert plan(vectors).count("sum(") < 24
