@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from logpulse.operators import profiles
+from logpulse.plans import reports
 
 DAY = dt.date(2024, 1, 1)
 HITS = "day date, hour int, ip string, ts timestamp_ntz, url string"
@@ -41,3 +43,16 @@ def test_hour_vectors_are_complete_without_a_column_for_each(spark):
     vectors = profiles.hourly_vectors_from_visits(views.groupBy("day", views.url.alias("page"), "hour", "ip").count().withColumnRenamed("count", "n"))
     assert {r.page: list(zip(r.hits, r.users)) for r in vectors.collect()} == {page: [by_hour.get(h, (0, 0)) for h in range(24)] for page, by_hour in expected.items()}
     assert plan(vectors).count("sum(") < 24
+
+
+def test_latest_visitors_are_moved_once_for_all_report_days(spark):
+    seen = hits(spark, [(at(1, 1), "a", "/p"), (at(1, 1), "a", "/p"), (at(1, 2), "b", "/p"), (at(1, 2), "a", "/p?q"), (at(1, 0), "c", "/p"), (at(1, 0, 3), "d", "/p")])
+    days = spark.createDataFrame([(DAY + dt.timedelta(days=n),) for n in range(6)], "day date")
+    found = profiles.profile_last_three_liked_users(seen, days)
+    assert plan(found).count("Exchange hashpartitioning") <= 2
+    assert {r.day.day: r.users for r in found.collect()} == {1: ["a", "b", "a"], 2: ["a", "b", "a"], 3: ["d", "a", "b"], 4: ["d", "a", "b"], 5: ["d", "a", "b"], 6: ["d"]}
+
+
+def test_keyed_export_reads_the_stored_keyed_rows(spark, data_root, fresh_store):
+    found = reports.keyed_metric_export(spark, os.path.join(data_root, "sf0.001"))
+    assert found.count() > 0 and all("/keyed/" in name for name in found.inputFiles())
