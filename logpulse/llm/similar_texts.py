@@ -24,7 +24,6 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logpulse.llm.byte_pairs import Memo
 from logpulse.llm.components import connected_components
 from logpulse.llm.shared import Workspace, flat_map_with, map_rows_with, read_table
 
@@ -49,9 +48,9 @@ def mixed(values: np.ndarray) -> np.ndarray:
 def shingle_hasher(words_each: int = SHINGLE_WORDS):
     """A function from a text to the sorted 64-bit hashes of its distinct word shingles.
 
-    A text with fewer words is one shingle; one without words has none.
+    A text with fewer words is one shingle; one without words has none.  Words
+    are hashed each time, which is quicker than to look them up and keeps none.
     """
-    known = Memo(xxhash.xxh64_intdigest)
 
     def hashes(text: str) -> np.ndarray:
         words = text.encode().lower().split()
@@ -59,7 +58,7 @@ def shingle_hasher(words_each: int = SHINGLE_WORDS):
             return np.empty(0, np.uint64)
         if len(words) < words_each:
             return np.array([xxhash.xxh64_intdigest(b" ".join(words), seed=len(words))], np.uint64)
-        each = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+        each = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
         many = len(words) - words_each + 1
         total = np.zeros(many, np.uint64)
         for i in range(words_each):

@@ -135,7 +135,7 @@ def features_by_token(model: np.ndarray, known=None) -> Memo:
         found = {feature for word in words if len(word) > 2 for feature in word_features(word)}
         return tuple(found if known is None else found & known)
 
-    return Memo(of, 150_000 if known is None else 400_000)
+    return Memo(of, 150_000)
 
 
 def text_features(text: str, by_token: Memo) -> set[int]:

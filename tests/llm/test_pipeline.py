@@ -13,7 +13,9 @@ def test_stages_keep_and_drop(spark, tmp_path):
     folder = str(tmp_path)
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, component long").write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(400)], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    usual = spark.conf.get(corpus_pipeline.BATCH_ROWS)
     packed = corpus_pipeline.run(spark, folder).toPandas()
+    assert spark.conf.get(corpus_pipeline.BATCH_ROWS) == usual
     assert set(packed["doc_id"]) == {i for i in range(400) if i % 5} | {1002, 1003}
 
     docs = spark.read.parquet(f"{folder}/documents.parquet")

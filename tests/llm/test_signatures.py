@@ -1,3 +1,4 @@
+import tracemalloc
 """Signatures of shingle sets: sets that link share one, unrelated sets don't."""
 
 import numpy as np
@@ -29,3 +30,14 @@ def test_unrelated_sets_share_none(percent, size):
     pick = np.random.default_rng(1)
     found = np.concatenate([similar_texts.signatures(made(pick, size), percent) for _ in range(2000 if size < 100 else 300)])
     assert len(np.unique(found)) == len(found)
+
+
+def test_hashing_keeps_no_words():
+    hashes = similar_texts.shingle_hasher(5)
+    hashes("one two three four five six")
+    tracemalloc.start()
+    for i in range(100):
+        hashes(" ".join(f"word{i}x{n}" for n in range(1000)))
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 1_000_000
