@@ -1,4 +1,4 @@
-"""Jobs that run together read the log once for each grammar."""
+"""Jobs that run together read the log once, and what they store stays in few files."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logpulse.functions.columns import unpack_key
 from logpulse.operators import filters
-from logpulse.plans import reports
+from logpulse.plans import batch, reports
 from logpulse.sources import parse, sinks, tables
 from tests.compare import spark_rows
 
@@ -50,3 +50,13 @@ def test_reports_parse_the_log_once(spark, data_root, fresh_store, monkeypatch,
     monkeypatch.setattr(filters, "successful_hits", lambda lines: parsed.append(1) or parse_hits(lines))
     assert job(spark, os.path.join(data_root, "sf0.001")).count() > 0
     assert len(parsed) == 1
+
+
+@pytest.mark.parametrize("job", [batch.metric_consistency_checks])
+def test_both_grammars_share_one_pass_over_the_log(spark, data_root, fresh_store, monkeypatch, job):
+    passes, read = [], parse.successful_requests
+    monkeypatch.setattr(parse, "successful_requests", lambda lines: passes.append(1) or read(lines))
+    for name in ("successful_hits", "counted_requests"):
+        monkeypatch.setattr(filters, name, lambda lines: pytest.fail("the lines are parsed again"))
+    assert job(spark, os.path.join(data_root, "sf0.001")).count() > 0
+    assert len(passes) == 1
