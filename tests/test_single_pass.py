@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logpulse.functions.columns import unpack_key
-from logpulse.operators import filters
+from logpulse.operators import filters, sessions
 from logpulse.plans import batch, reports
 from logpulse.sources import parse, sinks, tables
 from tests.compare import spark_rows
@@ -52,7 +52,7 @@ def test_reports_parse_the_log_once(spark, data_root, fresh_store, monkeypatch,
     assert len(parsed) == 1
 
 
-@pytest.mark.parametrize("job", [batch.metric_consistency_checks])
+@pytest.mark.parametrize("job", [reports.daily_report, batch.metric_consistency_checks])
 def test_both_grammars_share_one_pass_over_the_log(spark, data_root, fresh_store, monkeypatch, job):
     passes, read = [], parse.successful_requests
     monkeypatch.setattr(parse, "successful_requests", lambda lines: passes.append(1) or read(lines))
@@ -60,3 +60,8 @@ def test_both_grammars_share_one_pass_over_the_log(spark, data_root, fresh_store
         monkeypatch.setattr(filters, name, lambda lines: pytest.fail("the lines are parsed again"))
     assert job(spark, os.path.join(data_root, "sf0.001")).count() > 0
     assert len(passes) == 1
+
+
+def test_visits_are_built_without_sorting_to_aggregate(spark, data_root):
+    hits = filters.successful_hits(tables.log_lines(spark, os.path.join(data_root, "sf0.001")))
+    assert "SortAggregate" not in sessions.sessionize(hits)._jdf.queryExecution().executedPlan().toString()
