@@ -170,7 +170,8 @@ def parse_daily_log(spark: SparkSession, data_dir: str, days=None) -> DataFrame:
     """Parse the days' lines once, keep successful requests and store them by
     day and hour.  A rerun replaces every partition of its days."""
     lines, report = _inputs(spark, data_dir, days)
-    rows = parsed_log_rows(filters.successful_hits(lines))
+    # Rows of an hour are brought together, or every task would write a file for each hour it meets.
+    rows = parsed_log_rows(filters.successful_hits(lines)).hint("rebalance", "day", "hour")
     path = _store(spark, data_dir, "parsed_log")
     sinks.replace_days(rows, path, report, ("day", "hour"))
     stored = sinks.read_days(spark, path, report, schema=PARSED_LOG_SCHEMA)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+import pathlib
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from logpulse.functions.columns import unpack_key
 from logpulse.operators import filters, sessions
-from logpulse.plans import batch, reports
+from logpulse.plans import batch, daily, reports
 from logpulse.sources import parse, sinks, tables
 from tests.compare import spark_rows
 
@@ -65,3 +67,10 @@ def test_both_grammars_share_one_pass_over_the_log(spark, data_root, fresh_store
 def test_visits_are_built_without_sorting_to_aggregate(spark, data_root):
     hits = filters.successful_hits(tables.log_lines(spark, os.path.join(data_root, "sf0.001")))
     assert "SortAggregate" not in sessions.sessionize(hits)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_each_hour_of_the_parsed_log_is_one_file(spark, data_root, fresh_store):
+    daily.parse_daily_log(spark, os.path.join(data_root, "sf0.001"))
+    files = Counter(path.parent for path in pathlib.Path(fresh_store).glob("*/parsed_log/day=*/hour=*/part-*"))
+    assert len(files) > 24
+    assert set(files.values()) == {1}
