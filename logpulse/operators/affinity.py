@@ -54,7 +54,7 @@ def also_liked(likes: DataFrame, k: int = 10, least_common: int = 2) -> DataFram
     return best(found, "profile", "other_profile", k).select("profile", "rank", "other_profile", F.col("common").alias("common_likers"), "similarity")
 
 
-ROUNDS = 8
+ROUNDS = 4
 # Gains below this share of a sum come from rounding.
 ROUNDING = 1e-10
 
@@ -69,9 +69,11 @@ def profile_influence(steps: DataFrame, damping: float = 0.85, tolerance: float
 
     A constant for every profile is passed along the steps and added up round by
     round; scaling the sums to 1 accounts for the profiles that no step leaves.
-    If ``ROUNDS`` rounds add to each profile at most a share r < 1 of what the
-    same number added before, all that is still to come is at most r / (1 - r)
-    of the last gain.  The work ends when that is below ``tolerance`` of every sum.
+    If ``ROUNDS`` rounds add to each profile at least a share s and at most a
+    share r < 1 of what the same number added before, all that is still to come
+    is between s / (1 - s) and r / (1 - r) of the last gain, as later rounds keep
+    within the same shares.  The middle of the two is added when half their
+    distance is below ``tolerance`` of every sum.
     """
     totals = steps.groupBy("profile").agg(F.sum("steps").alias("total"))
     links = steps.join(totals, "profile").select("profile", "next_profile", (damping * F.col("steps") / F.col("total")).alias("share")).checkpoint()
@@ -88,8 +90,16 @@ def profile_influence(steps: DataFrame, damping: float = 0.85, tolerance: float
             scores = follow(scores)
         grown = F.col("new") - F.col("score")
         gain = F.when(grown > ROUNDING * F.col("new"), grown).otherwise(0.0)
-        ratio = F.when(gain == 0, 0.0).when(F.col("gain") == 0, float("inf")).otherwise(gain / F.nullif("gain", F.lit(0.0)))
+        # Profiles that gained nothing twice gain nothing later, so they have no share.
+        ratio = F.when((gain == 0) & (F.col("gain") == 0), None).when(F.col("gain") == 0, float("inf")).otherwise(gain / F.nullif("gain", F.lit(0.0)))
         state = state.join(scores.withColumnRenamed("score", "new"), "profile").select("profile", F.col("new").alias("score"), gain.alias("gain"), ratio.alias("ratio")).checkpoint()
-        worst = state.agg(F.max("ratio").alias("ratio"), F.max(F.col("gain") / F.col("score")).alias("gain"), F.sum("score").alias("sum")).first()
-        if worst["sum"] is None or (worst["ratio"] < 1 and worst["gain"] * worst["ratio"] / (1 - worst["ratio"]) <= tolerance):
-            return state.select("profile", (F.col("score") / F.lit(worst["sum"] or 1.0)).alias("score"))
+        found = state.agg(F.min("ratio").alias("least"), F.max("ratio").alias("most"),
+                          F.max(F.col("gain") / F.col("score")).alias("gain"), F.count(F.lit(1)).alias("profiles")).first()
+        least, most = found["least"] or 0.0, found["most"] or 0.0
+        if most >= 1:
+            continue
+        low, high = least / (1 - least), most / (1 - most)
+        if not found["profiles"] or found["gain"] * (high - low) / 2 <= tolerance:
+            state = state.select("profile", (F.col("score") + F.col("gain") * (low + high) / 2).alias("score"))
+            total = state.agg(F.sum("score")).first()[0]
+            return state.select("profile", (F.col("score") / F.lit(total or 1.0)).alias("score"))

@@ -55,6 +55,16 @@ def test_influence_solves_its_equations(spark):
     assert affinity.profile_influence(table.where("false")).count() == 0
 
 
+def test_influence_ends_when_all_gains_shrink_alike(spark, monkeypatch):
+    pick, stored = random.Random(3), []
+    steps = {(f"id{pick.randrange(20)}", f"id{pick.randrange(20)}") for _ in range(200)}
+    table = spark.createDataFrame([(a, b, 1) for a, b in sorted(steps) if a != b], "profile string, next_profile string, steps long")
+    checkpoint = type(table).checkpoint
+    monkeypatch.setattr(type(table), "checkpoint", lambda self, *args: stored.append(1) or checkpoint(self, *args))
+    assert affinity.profile_influence(table).agg({"score": "sum"}).first()[0] == pytest.approx(1)
+    assert (len(stored) - 2) * affinity.ROUNDS <= 24  # the links and the start are stored as well
+
+
 def test_open_visits(spark):
     pick = random.Random(2)
     start = dt.datetime(2024, 1, 5, 21)
