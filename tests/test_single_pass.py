@@ -46,7 +46,7 @@ def test_upsert_computes_the_rerun_once(spark, tmp_path):
     assert computed.value == 2
 
 
-@pytest.mark.parametrize("job", [reports.serve_report_requests, reports.stored_report_lookup, reports.keyed_metric_export])
+@pytest.mark.parametrize("job", [reports.serve_report_requests, reports.stored_report_lookup, reports.keyed_metric_export, reports.profile_report])
 def test_reports_parse_the_log_once(spark, data_root, fresh_store, monkeypatch, job):
     parsed, parse_hits = [], filters.successful_hits
     monkeypatch.setattr(filters, "successful_hits", lambda lines: parsed.append(1) or parse_hits(lines))
