@@ -35,6 +35,8 @@ KNOWN_WORDS = 250_000  # words whose links a task remembers
 CHARACTERS_AT_ONCE = 2_000_000
 PRODUCTS_AT_ONCE = 4_000_000
 
+MARKS = np.array([",", "|", ";", "\n"], object)  # between ids, sides, groups and words
+
 _UNEVEN = re.compile(f" (?:[{SPACE}]|\\Z)")
 _CUT = re.compile(f"(?<=[^{SPACE}]) |(?<! ) (?=[^{SPACE}])")
 
@@ -103,6 +105,18 @@ def words_apart(text: str) -> list[str]:
     return others if not first else [first[1:], *others]
 
 
+def same_bytes(ids: list[list[int]], token_bytes: list[bytes], contents: list[bytes]) -> np.ndarray:
+    """Whether the bytes of each list of tokens, joined, are the content of the same place."""
+    tokens = [token_bytes[i] for i in chain.from_iterable(ids)]
+    ends = np.concatenate(([0], np.cumsum(np.fromiter(map(len, tokens), np.int64, len(tokens)))))
+    sizes = np.diff(ends[np.concatenate(([0], np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))))])
+    wanted = np.fromiter(map(len, contents), np.int64, len(contents))
+    same = sizes == wanted
+    joined, content = (np.frombuffer(b"".join(held), np.uint8)[np.repeat(same, many)] for held, many in ((tokens, sizes), (contents, wanted)))
+    same[np.repeat(np.flatnonzero(same), wanted[same])[joined != content]] = False
+    return same
+
+
 class Aligner:
     """Links between the tokens of a byte-level vocabulary and those of a piece vocabulary."""
 
@@ -117,6 +131,8 @@ class Aligner:
             self.bytes_a[i] = bytes(shown[c] for c in token)
         self.bytes_b = [self.piece_bytes(self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
         self.size_b = len(self.bytes_b)
+        self.lengths_a, self.lengths_b = (np.array(list(map(len, held))) for held in (self.bytes_a, self.bytes_b))
+        self.numbers = np.array(list(map(str, range(max(len(self.bytes_a), self.size_b)))), object)
         self.forget()
 
     @staticmethod
@@ -133,20 +149,18 @@ class Aligner:
 
     def learn(self, words: list[str]) -> None:
         """Align the tokens of new words, all of them in one go."""
-        ids_a = [found.ids for found in self.a.encode_batch_fast([f" {word}" for word in words], add_special_tokens=False)]
+        spaced = [f" {word}" for word in words]
+        ids_a = [found.ids for found in self.a.encode_batch_fast(spaced, add_special_tokens=False)]
         space = [self.b.piece_to_id("▁")]
         ids_b = [ids if word else space for word, ids in zip(words, self.b.encode(words, num_threads=1), strict=True)]
-        right = []
-        for i, word in enumerate(words):
-            content = f" {word}".encode()
-            right.append(b"".join(map(self.bytes_a.__getitem__, ids_a[i])) == content == b"".join(map(self.bytes_b.__getitem__, ids_b[i])))
-            if not right[i]:
-                ids_a[i] = ids_b[i] = []
+        contents = list(map(str.encode, spaced))
+        right = same_bytes(ids_a, self.bytes_a, contents) & same_bytes(ids_b, self.bytes_b, contents)
+        for i in np.flatnonzero(~right):
+            ids_a[i] = ids_b[i] = []
         flat_a, flat_b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (ids_a, ids_b))
-        ends_a = np.cumsum(np.fromiter((len(self.bytes_a[i]) for i in flat_a), np.int64, len(flat_a)))
-        ends_b = np.cumsum(np.fromiter((len(self.bytes_b[i]) for i in flat_b), np.int64, len(flat_b)))
+        ends_a, ends_b = np.cumsum(self.lengths_a[flat_a]), np.cumsum(self.lengths_b[flat_b])
         group_a, group_b = overlap_groups(ends_a, ends_b)
-        many_a, many_b = np.array([len(ids) for ids in ids_a]), np.array([len(ids) for ids in ids_b])
+        many_a, many_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (ids_a, ids_b))
         groups = int(group_a[-1]) + 1 if len(group_a) else 0
         word_of = np.zeros(groups, np.int64)
         word_of[group_a] = np.repeat(np.arange(len(words)), many_a)
@@ -165,18 +179,21 @@ class Aligner:
         self.sizes = np.concatenate([self.sizes, np.column_stack([many_a, many_b, np.bincount(word_of, minlength=len(words)), links])])
         self.links = Sparse(np.append(self.links.starts, self.links.starts[-1] + new.starts[1:]), np.append(self.links.columns, new.columns), np.append(self.links.values, new.values))
         self.known |= {word: i for i, word in enumerate(words, len(self.known))}
-        self.written += self.write(words, right, word_of, (flat_a, group_a), (flat_b, group_b), groups)
-
-    @staticmethod
-    def write(words, right, word_of, a, b, groups) -> Iterator[str | None]:
-        """Each word's groups as text."""
-        sides = []
-        for ids, group in (a, b):
-            ends, text = np.searchsorted(group, np.arange(groups + 1)).tolist(), list(map(str, ids.tolist()))
-            sides.append([",".join(text[i:j]) for i, j in zip(ends, ends[1:])])
-        both = [f"{x}|{y}" for x, y in zip(*sides)]
-        ends = np.searchsorted(word_of, np.arange(len(words) + 1)).tolist()
-        return [";".join(both[i:j]) if fine else None for fine, i, j in zip(right, ends, ends[1:])]
+        self.written += self.write(right, word_of, (flat_a, group_a), (flat_b, group_b))
+
+    def write(self, right: np.ndarray, word_of: np.ndarray, a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> Iterator[str | None]:
+        """Each word's groups as text: every id is followed by what parts it from the next."""
+        ids, group = np.concatenate([a[0], b[0]]), np.concatenate([a[1], b[1]])
+        side = np.repeat([0, 1], [len(a[0]), len(b[0])])
+        order = np.argsort(2 * group + side, kind="stable")
+        ids, group, side = ids[order], group[order], side[order]
+        word = word_of[group]
+        mark = np.zeros(len(ids), np.int64)
+        mark[:-1] = np.select([word[1:] != word[:-1], group[1:] != group[:-1], side[1:] != side[:-1]], [3, 2, 1])
+        parts = np.empty((len(ids), 2), object)
+        parts[:, 0], parts[:, 1] = self.numbers[ids], MARKS[mark]
+        texts = iter("".join(parts.ravel()[:-1]).split("\n"))
+        return (next(texts) if fine else None for fine in right)
 
     def align(self, texts: list[str]) -> tuple[np.ndarray, list[str], Sparse]:
         """Sizes of each text, its groups' digest, and how often it links each pair of ids."""

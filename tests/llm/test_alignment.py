@@ -81,6 +81,13 @@ def test_forgotten_words_are_aligned_again(monkeypatch):
         assert (again[0] == sizes).all() and again[1] == digests and all(map(np.array_equal, again[2], links))
 
 
+def test_tokens_are_compared_with_their_words_in_one_go():
+    tokens = [b" a", b"b", b" ", b"xy"]
+    ids, words = [[0, 1], [2], [3], [0], [], [1, 1]], [b" ab", b" ", b" x", b" b", b"b", b"bb"]
+    assert token_alignment.same_bytes(ids, tokens, words).tolist() == [True, True, False, False, False, True]
+    assert token_alignment.same_bytes([], tokens, []).tolist() == []
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert token_alignment.compare_tokenizers(none, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")).count() == 0
