@@ -143,7 +143,11 @@ def band_signatures(shingles: np.ndarray, band: int, percent: int) -> list[np.nd
 
 
 def signatures(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """Hashes of which sets that link share at least one, unless they are equal."""
+    """Hashes of which sets that link share at least one, unless they are equal.
+
+    There are many for each set, so they have 48 bits, which take less room
+    than 64.  Sets that meet by chance are told apart later.
+    """
     if not len(shingles):
         return np.empty(0, np.uint64)
     band = bisect_right(bands(percent), len(shingles)) - 1
@@ -153,7 +157,7 @@ def signatures(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
         band += 1
         if most_different(len(shingles), start, percent) >= 0:
             found += band_signatures(shingles, band, percent)
-    return np.unique(np.concatenate(found)) if found else np.empty(0, np.uint64)
+    return np.unique(np.concatenate(found) >> np.uint64(16)) if found else np.empty(0, np.uint64)
 
 
 def parity(shingles: np.ndarray) -> bytes:
@@ -217,7 +221,9 @@ def set_signatures(documents: DataFrame, common: dict[int, int], words_each: int
 
 
 def verified(pairs: DataFrame, texts: DataFrame, words_each: int, percent: int) -> DataFrame:
-    """The ``a, b`` of ``pairs`` whose whole sets link."""
+    """The ``a, b`` of ``pairs`` whose whole sets link.  Only the texts of those pairs are moved."""
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("member")).distinct()
+    texts = texts.join(needed, "member", "left_semi")
 
     def make():
         hashes, unpack = shingle_hasher(words_each), zstandard.ZstdDecompressor().decompress

@@ -41,3 +41,8 @@ def test_hashing_keeps_no_words():
     held, _ = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert held < 1_000_000
+
+
+def test_signatures_take_48_bits():
+    found = similar_texts.signatures(np.arange(1, 400, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    assert len(found) > 10 and found.max() < 2**48
